@@ -105,8 +105,12 @@ def clean_records(lines: DataFrame, **rules) -> DataFrame:
 
     Columns: file_name, log_date, domain, title, views (BIGINT).
     """
+    start = rules.get("start", WINDOW_START)
+    days = rules.get("days", WINDOW_DAYS)
+    # Lines dated outside the window are dropped before they are decoded.
+    dated = lines.where(in_window(date_from_path(F.col("file_name")), start, days))
     return (
-        classify_lines(lines, **rules)
+        classify_lines(dated, **rules)
         .where(F.col("reason").isNull())
         .select(
             "file_name",
