@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import graph as G
+from ..operators import algorithms as A
 from ..operators import pagerank as PR
 from ..operators.edges import edge_line_flaws, parse_edges
 from ..sources.readers import read_edge_table, table_path
@@ -138,3 +139,95 @@ def top_pagerank_users(spark: SparkSession, folder: str, k: int = 100) -> DataFr
         "rank",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("follower_count"),
     )
+
+
+# ---------------------------------------------------------------- algorithms
+
+
+def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return A.weakly_connected_components(_edges(spark, folder))
+
+
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return A.strongly_connected_components(_edges(spark, folder))
+
+
+def hop_distance_to_top_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow hops from each user to the most-followed user (which has 0)."""
+    edges = _edges(spark, folder)
+    top = G.most_followed_user(edges)
+    if top is None:
+        return spark.createDataFrame([], "user_id string, hops int")
+    return A.hop_distance_to(edges, top)
+
+
+def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return A.core_numbers(_edges(spark, folder))
+
+
+def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return A.label_propagation(_edges(spark, folder), rounds_to_run=5)
+
+
+def hits_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return A.hits(_edges(spark, folder), rounds_to_run=20)
+
+
+def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    return A.triangle_stats(_edges(spark, folder))
+
+
+def top_followed_jaccard(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return A.top_followed_overlap(_edges(spark, folder), k)
+
+
+def who_to_follow(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return A.follow_suggestions(_edges(spark, folder), k)
+
+
+# ------------------------------------------------------- approximate answers
+
+
+def approx_graph_size(spark: SparkSession, folder: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct users and relations from HyperLogLog sketches, one pass.
+
+    Follower and followee sketches are merged for the user count; a relation
+    is keyed as ``follower<TAB>followee`` (ids never hold a tab). Repeated
+    lines hash alike, so they never raise the estimates.
+    """
+    edges = _edges(spark, folder)
+    sketches = edges.agg(
+        F.hll_sketch_agg("follower", lg_config_k).alias("a"),
+        F.hll_sketch_agg("followee", lg_config_k).alias("b"),
+        F.hll_sketch_agg(F.concat_ws("\t", "follower", "followee"), lg_config_k).alias("e"),
+    )
+    return sketches.select(
+        F.hll_sketch_estimate(F.hll_union("a", "b")).alias("num_vertices"),
+        F.hll_sketch_estimate("e").alias("num_edges"),
+    )
+
+
+def approx_top_followed(spark: SparkSession, folder: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """Estimated 100 most-followed users from a frequent-items sketch, one pass.
+
+    Each task keeps a sketch of at most ``tracked`` counters and the sketches
+    are merged, so memory does not grow with the number of users; the count
+    error is a few times ``lines / tracked``.
+    """
+    edges = _edges(spark, folder)
+    top = edges.agg(F.expr(f"approx_top_k(followee, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("followee"), F.col("t.count").cast("bigint").alias("count")
+    )
+
+
+def approx_follower_quantiles(
+    spark: SparkSession, folder: str, quantiles=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10_000
+) -> DataFrame:
+    """Estimated quantiles of follower counts over followed users."""
+    counts = G.follower_counts(_edges(spark, folder))
+    est = counts.agg(F.percentile_approx("count", list(quantiles), accuracy).alias("v"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    return est.select(F.arrays_zip(qs.alias("quantile"), F.col("v").alias("follower_count")).alias("z")).select(
+        F.explode("z").alias("p")
+    ).select(F.col("p.quantile").alias("quantile"), F.col("p.follower_count").cast("bigint").alias("follower_count"))
