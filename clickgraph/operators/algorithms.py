@@ -38,7 +38,7 @@ def directed_pairs(edges: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ connectivity
 
 
-def weakly_connected_components(edges: DataFrame, checkpoint_every: int = 5) -> DataFrame:
+def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """``user_id, component``: the smallest id connected to each user, ignoring direction.
 
     Min-label propagation over both directions of every relation. Only users
@@ -47,20 +47,20 @@ def weakly_connected_components(edges: DataFrame, checkpoint_every: int = 5) ->
     """
     und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     start = vertices(edges).select("user_id", F.col("user_id").alias("value"))
-    result = _min_fixpoint(und, start, checkpoint_every).select(
+    result = _min_fixpoint(und, start).select(
         "user_id", F.col("value").alias("component")
     )
     und.unpersist()
     return result
 
 
-def _min_fixpoint(pairs: DataFrame, start: DataFrame, checkpoint_every: int) -> DataFrame:
+def _min_fixpoint(pairs: DataFrame, start: DataFrame) -> DataFrame:
     """Fixpoint of ``value(v) = min(value(v), value(u) for each pair u -> v)``.
 
     ``start`` has ``user_id, value`` (null for no value yet). Only users whose
     value changed in the last round send messages. Returns ``user_id, value``.
     """
-    rounds = Rounds(checkpoint_every)
+    rounds = Rounds()
     state, _ = rounds.materialize(
         start.withColumn("changed", F.col("value").isNotNull()), [F.count(F.lit(1))]
     )
@@ -87,7 +87,7 @@ def _min_fixpoint(pairs: DataFrame, start: DataFrame, checkpoint_every: int) ->
             return rounds.finish(state.select("user_id", "value"))
 
 
-def strongly_connected_components(edges: DataFrame, checkpoint_every: int = 5) -> DataFrame:
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """``user_id, component``: the smallest id among users that both reach and are
     reached by each user along follow direction.
 
@@ -120,7 +120,7 @@ def strongly_connected_components(edges: DataFrame, checkpoint_every: int = 5) -
         if not peeled.isEmpty():
             remaining = core
             continue
-        colour = _min_fixpoint(live, core.select("user_id", F.col("user_id").alias("value")), checkpoint_every)
+        colour = _min_fixpoint(live, core.select("user_id", F.col("user_id").alias("value")))
         same = (
             live.join(colour.select(F.col("user_id").alias("src"), F.col("value").alias("cs")), "src")
             .join(colour.select(F.col("user_id").alias("dst"), F.col("value").alias("cd")), "dst")
@@ -131,7 +131,7 @@ def strongly_connected_components(edges: DataFrame, checkpoint_every: int = 5) -
         roots = colour.select(
             "user_id", F.when(F.col("user_id") == F.col("value"), F.col("value")).alias("value")
         )
-        back = _min_fixpoint(same, roots, checkpoint_every)
+        back = _min_fixpoint(same, roots)
         comp = cut_lineage(back.where(F.col("value").isNotNull()).select("user_id", F.col("value").alias("component")))
         pieces.append(comp)
         remaining = cut_lineage(core.join(comp, "user_id", "left_anti"))
@@ -144,7 +144,7 @@ def strongly_connected_components(edges: DataFrame, checkpoint_every: int = 5) -
     return result
 
 
-def hop_distance_to(edges: DataFrame, target: str, checkpoint_every: int = 5) -> DataFrame:
+def hop_distance_to(edges: DataFrame, target: str) -> DataFrame:
     """``user_id, hops``: fewest follow lines from each user to ``target``.
 
     Breadth-first search backwards from ``target``: each round takes the
@@ -156,7 +156,7 @@ def hop_distance_to(edges: DataFrame, target: str, checkpoint_every: int = 5) ->
         .distinct()
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    rounds = Rounds(checkpoint_every)
+    rounds = Rounds()
     visited = spark.createDataFrame([(target, 0)], "user_id string, hops int")
     visited, _ = rounds.materialize(visited, [F.count(F.lit(1))])
     frontier = visited
@@ -188,7 +188,7 @@ def hop_distance_to(edges: DataFrame, target: str, checkpoint_every: int = 5) ->
 # ----------------------------------------------------------- communities
 
 
-def label_propagation(edges: DataFrame, rounds_to_run: int = 5, checkpoint_every: int = 5) -> DataFrame:
+def label_propagation(edges: DataFrame, rounds_to_run: int = 5) -> DataFrame:
     """``user_id, label`` after synchronous label-propagation rounds.
 
     Each round every user takes the label most of its neighbours held (ties to
@@ -197,7 +197,7 @@ def label_propagation(edges: DataFrame, rounds_to_run: int = 5, checkpoint_every
     a ``min_by`` aggregate, so no user's neighbour list is gathered in one place.
     """
     und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    rounds = Rounds(checkpoint_every)
+    rounds = Rounds()
     labels, _ = rounds.materialize(
         vertices(edges).select("user_id", F.col("user_id").alias("label")), [F.count(F.lit(1))]
     )
@@ -219,7 +219,7 @@ def label_propagation(edges: DataFrame, rounds_to_run: int = 5, checkpoint_every
     return result
 
 
-def core_numbers(edges: DataFrame, checkpoint_every: int = 5) -> DataFrame:
+def core_numbers(edges: DataFrame) -> DataFrame:
     """``user_id, core``: the k-core number of every user of the undirected simple graph.
 
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi,
@@ -231,7 +231,7 @@ def core_numbers(edges: DataFrame, checkpoint_every: int = 5) -> DataFrame:
     und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     deg = und.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
     users = vertices(edges)
-    rounds = Rounds(checkpoint_every)
+    rounds = Rounds()
     core, _ = rounds.materialize(
         users.join(deg, "user_id", "left").select("user_id", F.coalesce("core", F.lit(0)).alias("core")),
         [F.count(F.lit(1))],
@@ -264,7 +264,7 @@ def core_numbers(edges: DataFrame, checkpoint_every: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- scores
 
 
-def hits(edges: DataFrame, rounds_to_run: int = 20, checkpoint_every: int = 5) -> DataFrame:
+def hits(edges: DataFrame, rounds_to_run: int = 20) -> DataFrame:
     """``user_id, hub, authority`` after HITS rounds over distinct relations.
 
     Each round: authority(v) = sum of hub(u) over u -> v, then hub(u) = sum of
@@ -274,7 +274,7 @@ def hits(edges: DataFrame, rounds_to_run: int = 20, checkpoint_every: int = 5) -
     """
     pairs = directed_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
     users = vertices(edges)
-    rounds = Rounds(checkpoint_every)
+    rounds = Rounds()
     hub, row = rounds.materialize(
         users.select("user_id", F.lit(1.0).alias("score")),
         [F.sum(F.col("score") * F.col("score")).alias("ss")],

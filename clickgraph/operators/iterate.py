@@ -1,45 +1,70 @@
 """Driver loop support for iterative graph jobs.
 
-Iterative jobs keep one DataFrame per round. ``Rounds`` persists each round's
-frame and runs one small aggregate over it (which materializes the cache in
-the same job), and every ``checkpoint_every`` rounds writes the frame to the
-checkpoint folder. A lost executor therefore replays at most that many
-rounds, and the logical plan never grows with the number of rounds. Only the
-aggregate's single row comes back to the driver.
+Iterative jobs keep one DataFrame per round. ``Rounds`` writes each round's
+frame as a Parquet table under the session's checkpoint folder and continues
+from a scan of that table. So:
+
+* the logical plan never grows with the round count (a round that reads the
+  previous frame twice would otherwise double it every round);
+* a lost executor never replays earlier rounds: the table is on the shared
+  checkpoint storage, not in executor memory;
+* a small aggregate over the written table gives the driver the per-round
+  scalars (counts, sums) and nothing else.
+
+Each table is removed once the round after next no longer needs it; the last
+one stays, since the result reads it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import Column, DataFrame
 
-from ..session import cut_lineage
+from ..session import checkpoint_dir
+
+
+def _remove(spark, path: str) -> None:
+    """Delete a folder this run wrote, through the Hadoop file system API."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
 
 
 class Rounds:
-    def __init__(self, checkpoint_every: int = 5):
-        self.every = max(1, checkpoint_every)
+    def __init__(self):
         self.count = 0
-        self.previous: DataFrame | None = None
+        self.written: list[tuple[object, str]] = []
+        self.prefix = None
+
+    def _path(self, spark) -> str:
+        if self.prefix is None:
+            self.prefix = f"{checkpoint_dir(spark).rstrip('/')}/clickgraph-rounds-{uuid.uuid4().hex}"
+        return f"{self.prefix}/round-{self.count:05d}"
 
     def materialize(self, df: DataFrame, summary: list[Column]):
-        """Persist ``df``, return it with the row of ``summary`` aggregates."""
+        """Write ``df``, return a scan of it and the row of ``summary`` aggregates."""
+        spark = df.sparkSession
         self.count += 1
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        row = df.agg(*summary).first()
-        if self.count % self.every == 0:
-            checkpointed = cut_lineage(df)
-            df.unpersist()
-            df = checkpointed
-        if self.previous is not None:
-            self.previous.unpersist()
-        self.previous = df
-        return df, row
+        path = self._path(spark)
+        df.write.mode("errorifexists").parquet(path)
+        table = spark.read.parquet(path)
+        row = table.agg(*summary).first()
+        self.written.append((spark, path))
+        # The frame of two rounds ago is no longer read by anything.
+        while len(self.written) > 2:
+            old_spark, old_path = self.written.pop(0)
+            _remove(old_spark, old_path)
+        return table, row
 
     def finish(self, df: DataFrame) -> DataFrame:
-        """Checkpoint the final result and release the last cached round."""
-        result = cut_lineage(df)
-        if self.previous is not None:
-            self.previous.unpersist()
-        self.previous = None
-        return result
+        """Write the final result so that it no longer depends on round tables."""
+        spark = df.sparkSession
+        self.count += 1
+        path = self._path(spark)
+        df.write.mode("errorifexists").parquet(path)
+        for old_spark, old_path in self.written:
+            _remove(old_spark, old_path)
+        self.written = []
+        return spark.read.parquet(path)
