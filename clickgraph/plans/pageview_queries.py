@@ -405,3 +405,33 @@ def late_file_arrivals(spark: SparkSession, folder: str, max_delay_hours: float
         "delay_hours",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
+
+
+def hourly_top_titles(
+    spark: SparkSession, folder: str, watermark_hours: int = 6, k: int = 10
+) -> DataFrame:
+    """The ``k`` most-viewed clean titles of each hour, dropping late files.
+
+    Files are taken in arrival order. A file is late, like data behind a
+    stream watermark, when a file that arrived strictly earlier covers an
+    hour more than ``watermark_hours`` after its own; all its lines are
+    dropped. The remaining clean lines are summed per hour (the file's
+    ``hour_start``) and title, and the best ``k`` per hour are ranked 1 to k,
+    ties by title.
+
+    The running maximum runs over the dump listing, one row per delivered
+    file, in a single ordered window; the late-file verdicts are then a
+    bounded list that is broadcast to the line scan.
+    """
+    files = read_hourly_files(spark, table_path(folder, "hourly_files"))
+    earlier = Window.orderBy(F.unix_micros("arrived_at")).rangeBetween(Window.unboundedPreceding, -1)
+    prior_max = F.max("hour_start").over(earlier)
+    limit = F.col("hour_start") + F.make_dt_interval(hours=F.lit(watermark_hours))
+    on_time = files.select(
+        "file_name", "hour_start", F.coalesce(prior_max > limit, F.lit(False)).alias("late")
+    ).where(~F.col("late"))
+    recs = _records(spark, folder).join(F.broadcast(on_time.select("file_name", "hour_start")), "file_name")
+    per_hour = recs.groupBy("hour_start", "title").agg(F.sum("views").alias("views"))
+    return top_k_per_group(per_hour, ["hour_start"], k, [F.desc("views"), F.asc("title")]).select(
+        "hour_start", "position", "title", "views"
+    )

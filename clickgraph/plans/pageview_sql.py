@@ -261,6 +261,24 @@ FROM hourly_files f
 WHERE (epoch_us(f.arrived_at) - epoch_us(f.hour_start)) / 3600000000.0 - 1.0 > 3
 """
 
+HOURLY_TOP_TITLES_SQL = CLASSIFIED_LINES_CTE + """,
+ordered AS (
+  SELECT file_name, hour_start,
+         max(hour_start) OVER (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM hourly_files
+),
+on_time AS (
+  SELECT file_name, hour_start FROM ordered
+  WHERE prior_max IS NULL OR prior_max <= hour_start + INTERVAL 6 HOUR
+)
+SELECT hour_start,
+       CAST(row_number() OVER (PARTITION BY hour_start ORDER BY views DESC, title) AS INTEGER) AS position,
+       title, views
+FROM (SELECT o.hour_start, r.title, CAST(sum(r.views) AS BIGINT) AS views
+      FROM records r JOIN on_time o ON o.file_name = r.file_name GROUP BY ALL)
+QUALIFY position <= 10
+"""
+
 REFERENCE_SQL = {
     "pageview_records": PAGEVIEW_RECORDS_SQL,
     "pageview_rejects": PAGEVIEW_REJECTS_SQL,
@@ -285,4 +303,5 @@ REFERENCE_SQL = {
     "title_total_percentiles": TITLE_TOTAL_PERCENTILES_SQL,
     "missing_hourly_files": MISSING_HOURLY_FILES_SQL,
     "late_file_arrivals": LATE_FILE_ARRIVALS_SQL,
+    "hourly_top_titles": HOURLY_TOP_TITLES_SQL,
 }
