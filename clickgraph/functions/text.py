@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A '%' that does not start a two-hex-digit escape is literal text.
 _STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 # Java's \s is ASCII whitespace: space, \t, \n, \x0B, \f, \r.
-_TRAILING_WHITESPACE = r"\s+\z"
+_ASCII_WHITESPACE = " \t\n\x0b\f\r"
 _WHITESPACE_RUN = r"\s+"
 
 
@@ -24,7 +24,8 @@ def percent_decode(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     escaped = F.replace(F.regexp_replace(c, _STRAY_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped)
+    # Text without '%' decodes to itself, so most lines skip the decoder.
+    return F.when(c.contains("%"), F.url_decode(escaped)).otherwise(c)
 
 
 def split_fields(col: Column | str) -> Column:
@@ -36,7 +37,7 @@ def split_fields(col: Column | str) -> Column:
     string gives one empty field.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.split(F.regexp_replace(c, _TRAILING_WHITESPACE, ""), _WHITESPACE_RUN, -1)
+    return F.split(F.rtrim(c, F.lit(_ASCII_WHITESPACE)), _WHITESPACE_RUN, -1)
 
 
 def is_ascii_digits(col: Column | str) -> Column:

@@ -16,10 +16,12 @@ partial row per title.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_from_path, hour_from_path
+from ..functions.dates import date_from_path, date_token_between, hour_from_path
 from ..functions.rules import (
     ENGLISH_DOMAINS,
     EXCLUDED_SUFFIXES,
@@ -54,13 +56,16 @@ def day_index(log_date: Column, start: str = WINDOW_START) -> Column:
 def tokenize_lines(lines: DataFrame) -> DataFrame:
     """Add ``log_date`` (from the file name) and ``fields`` (the decoded, split line).
 
-    The single-element explode keeps the decode from being duplicated into
-    every later predicate (see the module notes).
+    Both come out of one single-element explode, so the decode and the date
+    parse run once per line instead of being inlined into every later
+    predicate (see the module notes).
     """
-    return lines.select(
-        "*",
+    parsed = F.struct(
         date_from_path(F.col("file_name")).alias("log_date"),
-        F.explode(F.array(split_fields(percent_decode(F.col("line"))))).alias("fields"),
+        split_fields(percent_decode(F.col("line"))).alias("fields"),
+    )
+    return lines.select("*", F.explode(F.array(parsed)).alias("_parsed")).select(
+        *[F.col(c) for c in lines.columns], "_parsed.log_date", "_parsed.fields"
     )
 
 
@@ -107,8 +112,10 @@ def clean_records(lines: DataFrame, **rules) -> DataFrame:
     """
     start = rules.get("start", WINDOW_START)
     days = rules.get("days", WINDOW_DAYS)
-    # Lines dated outside the window are dropped before they are decoded.
-    dated = lines.where(in_window(date_from_path(F.col("file_name")), start, days))
+    last = (dt.date.fromisoformat(start) + dt.timedelta(days=days - 1)).isoformat()
+    # Lines dated outside the window are dropped before they are decoded; the
+    # test is on the file name's date text, so it is cheap wherever it runs.
+    dated = lines.where(date_token_between(F.col("file_name"), start, last))
     return (
         classify_lines(dated, **rules)
         .where(F.col("reason").isNull())

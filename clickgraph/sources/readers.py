@@ -22,9 +22,23 @@ def read_pageview_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large input arrives in many splits and is left alone. A small table
+    stored as one row group is read by a single task; the raw-line cleaning
+    is CPU-bound, so dealing its rows round-robin to every core pays for the
+    (small) shuffle many times over.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_pageview_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of raw page-view lines with columns file_name and line."""
-    return spark.read.parquet(path).select("file_name", "line")
+    return spread_small_scan(spark.read.parquet(path).select("file_name", "line"))
 
 
 def read_hourly_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +55,7 @@ def read_edge_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_edge_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of raw follow-export lines with columns line and src_file."""
-    return spark.read.parquet(path).select("line", "src_file")
+    return spread_small_scan(spark.read.parquet(path).select("line", "src_file"))
 
 
 def table_path(folder: str, name: str) -> str:
