@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and return a scan of it.
 
-    A reliable checkpoint survives the loss of the executors that computed
-    it, unlike a local checkpoint or a cache.
+    The written table lives on the cluster's shared checkpoint storage, so it
+    survives the loss of the executors that computed it, and the returned
+    frame has no lineage: later plans start from a plain scan. One write job
+    computes it (a ``checkpoint()`` of an uncached frame computes it twice).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/clickgraph-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_limit_bytes(spark: SparkSession) -> int:
