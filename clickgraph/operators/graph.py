@@ -198,6 +198,11 @@ def top_followed(counts: DataFrame, k: int = 100) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("followee")).limit(k)
 
 
+def format_follower_report(top: DataFrame) -> DataFrame:
+    """Text lines ``user<TAB>count``."""
+    return top.select(F.concat_ws("\t", "followee", F.col("count").cast("string")).alias("value"))
+
+
 def most_followed_user(edges: DataFrame):
     """The id named as followee in the most lines (smallest id on ties), or None.
 

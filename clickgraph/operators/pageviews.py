@@ -194,6 +194,11 @@ def filter_first_letter(tokens: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------- roll-ups
 
 
+def index_pageview_days(records: DataFrame, start: str = WINDOW_START) -> DataFrame:
+    """``title, views, day``: each clean row with its day index in the window."""
+    return records.select("title", "views", day_index(F.col("log_date"), start).alias("day"))
+
+
 def daily_title_views(records: DataFrame) -> DataFrame:
     """Views and line count per title and day: title, log_date, views, lines."""
     return records.groupBy("title", "log_date").agg(

@@ -97,9 +97,7 @@ def top_followed_job(
         write_parquet(top, parquet_path)
         top = spark.read.parquet(parquet_path)
     if text_path:
-        write_text_lines(
-            top.select(F.concat_ws("\t", "followee", F.col("count").cast("string")).alias("value")), text_path
-        )
+        write_text_lines(G.format_follower_report(top), text_path)
         parts = F.split(F.col("value"), "\t", -1)
         top = spark.read.text(text_path).select(
             F.get(parts, 0).alias("followee"), F.get(parts, 1).cast("bigint").alias("count")

@@ -22,6 +22,7 @@ from ..functions.rules import (
 )
 from ..functions.text import split_fields
 from ..operators import pageviews as pv
+from ..operators import series_models as SM
 from ..operators.topk import top_k, top_k_per_group
 from ..sources.readers import read_hourly_files, read_pageview_table, table_path
 
@@ -435,3 +436,21 @@ def hourly_top_titles(
     return top_k_per_group(per_hour, ["hour_start"], k, [F.desc("views"), F.asc("title")]).select(
         "hour_start", "position", "title", "views"
     )
+
+
+# ------------------------------------------------------------------ models
+
+
+def automated_traffic_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles whose hour-of-day pattern looks machine-made (see ``automated_traffic``)."""
+    return SM.automated_traffic(_records(spark, folder))
+
+
+def title_views_forecast(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
+    """Seven-day forecast per popular title from its 30-day series."""
+    return SM.seasonal_trend_forecast(_popular(spark, folder), horizon=horizon)
+
+
+def title_series_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Popular titles grouped by the shape of their 30-day series."""
+    return SM.series_shape_clusters(_popular(spark, folder), k=k)
