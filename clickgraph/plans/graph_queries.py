@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import graph as G
 from ..operators import algorithms as A
+from ..operators import factorization as MF
 from ..operators import pagerank as PR
 from ..operators.edges import edge_line_flaws, parse_edges
 from ..sources.readers import read_edge_table, table_path
@@ -231,3 +232,16 @@ def approx_follower_quantiles(
     return est.select(F.arrays_zip(qs.alias("quantile"), F.col("v").alias("follower_count")).alias("z")).select(
         F.explode("z").alias("p")
     ).select(F.col("p.quantile").alias("quantile"), F.col("p.follower_count").cast("bigint").alias("follower_count"))
+
+
+# ------------------------------------------------------------------ models
+
+
+def user_embeddings(spark: SparkSession, folder: str, rank: int = MF.DEFAULT_RANK) -> DataFrame:
+    """A learned vector per user from implicit ALS on the follow matrix."""
+    return MF.user_embeddings(_edges(spark, folder), rank=rank)
+
+
+def follow_recommendations_als(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` accounts per user, two hops away, ranked by ALS affinity."""
+    return MF.als_recommendations(_edges(spark, folder), k=k)
