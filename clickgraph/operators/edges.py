@@ -20,13 +20,19 @@ def _parts():
 
 
 def parse_edges(lines: DataFrame, keep_source: bool = False) -> DataFrame:
-    """Edge lines as ``follower, followee`` (plus ``src_file`` if asked)."""
-    parts = _parts()
-    follower, followee = F.get(parts, 0), F.get(parts, 1)
+    """Edge lines as ``follower, followee`` (plus ``src_file`` if asked).
+
+    The two ids are cut out with ``instr`` and ``substring_index`` rather
+    than by splitting the whole line into an array.
+    """
+    line = F.col("line")
+    tab = F.instr(line, "\t")
+    follower = F.substring_index(line, "\t", 1)
+    followee = F.substring_index(F.substr(line, tab + 1), "\t", 1)
     cols = [follower.alias("follower"), followee.alias("followee")]
     if keep_source:
         cols.append(F.col("src_file"))
-    return lines.where((F.size(parts) >= 2) & (follower != "") & (followee != "")).select(*cols)
+    return lines.where((tab > 1) & (followee != "")).select(*cols)
 
 
 def edge_line_flaws(lines: DataFrame) -> DataFrame:
