@@ -26,10 +26,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has cores.
 
     A large input arrives in many splits and is left alone. A small table
-    stored as one row group is read by a single task; page-view cleaning is
-    CPU-bound (decoding, splitting, pattern tests), so hashing its rows over
-    every core pays for the small shuffle. Hash partitioning on the row's
-    own columns is deterministic on retry without a per-partition sort.
+    stored as one row group is read by a single task, which then also does
+    all the map-side work (decoding and rule tests for page views, expanding
+    edges into keys and pre-aggregating them); hashing its rows over every
+    core pays for the small shuffle. Hash partitioning on the row's own
+    columns is deterministic on retry without a per-partition sort.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -56,7 +57,7 @@ def read_edge_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_edge_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of raw follow-export lines with columns line and src_file."""
-    return spark.read.parquet(path).select("line", "src_file")
+    return spread_small_scan(spark.read.parquet(path).select("line", "src_file"))
 
 
 def table_path(folder: str, name: str) -> str:
