@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the follow-graph queries.
+"""SQL statements (DuckDB dialect) of the follow-graph queries.
 
 Each constant states, over a view ``follow_edges`` of the raw export lines,
 what the matching query in ``graph_queries`` returns. The tests run them in
@@ -137,7 +137,7 @@ def _pagerank_sql(mode: str, rounds: int = 10, damping: float = 0.85) -> str:
 PAGERANK_REPORT_SQL = _pagerank_sql("report")
 PAGERANK_CONSERVING_SQL = _pagerank_sql("conserving")
 
-REFERENCE_SQL = {
+SQL_BY_QUERY = {
     "graph_size": GRAPH_SIZE_SQL,
     "follower_counts": FOLLOWER_COUNTS_SQL,
     "following_counts": FOLLOWING_COUNTS_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the page-view queries.
+"""SQL statements (DuckDB dialect) of the page-view queries.
 
 Each constant states, over a view ``pageview_lines`` (and ``hourly_files``)
 of the raw tables, what the matching query in ``pageview_queries`` returns.
@@ -279,7 +279,7 @@ FROM (SELECT o.hour_start, r.title, CAST(sum(r.views) AS BIGINT) AS views
 QUALIFY position <= 10
 """
 
-REFERENCE_SQL = {
+SQL_BY_QUERY = {
     "pageview_records": PAGEVIEW_RECORDS_SQL,
     "pageview_rejects": PAGEVIEW_REJECTS_SQL,
     "daily_view_series": DAILY_VIEW_SERIES_SQL,
