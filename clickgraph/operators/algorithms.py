@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .graph import follower_counts, simple_undirected_edges, vertices
-from .iterate import Rounds
+from .iterate import Rounds, sized_by_users
 
 
 def directed_pairs(edges: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def directed_pairs(edges: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ connectivity
 
 
+@sized_by_users
 def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """``user_id, component``: the smallest id connected to each user, ignoring direction.
 
@@ -87,6 +88,7 @@ def _min_fixpoint(pairs: DataFrame, start: DataFrame) -> DataFrame:
             return rounds.finish(state.select("user_id", "value"))
 
 
+@sized_by_users
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """``user_id, component``: the smallest id among users that both reach and are
     reached by each user along follow direction.
@@ -144,6 +146,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     return result
 
 
+@sized_by_users
 def hop_distance_to(edges: DataFrame, target: str) -> DataFrame:
     """``user_id, hops``: fewest follow lines from each user to ``target``.
 
@@ -188,6 +191,7 @@ def hop_distance_to(edges: DataFrame, target: str) -> DataFrame:
 # ----------------------------------------------------------- communities
 
 
+@sized_by_users
 def label_propagation(edges: DataFrame, rounds_to_run: int = 5) -> DataFrame:
     """``user_id, label`` after synchronous label-propagation rounds.
 
@@ -219,14 +223,18 @@ def label_propagation(edges: DataFrame, rounds_to_run: int = 5) -> DataFrame:
     return result
 
 
+@sized_by_users
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``user_id, core``: the k-core number of every user of the undirected simple graph.
 
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi,
     2013): start from each user's degree and repeatedly lower it to the
-    h-index of its neighbours' values, capped at its own, until nothing
-    changes. Neighbour values are first counted per ``(user, value)``, so
-    the per-user window sees at most one row per distinct value.
+    h-index of its neighbours' values until nothing changes. Capping the
+    neighbours' values at the user's own is the same as taking the minimum
+    of the own value and the uncapped h-index, so a round is one join (each
+    user sends its value to its neighbours), a count per ``(user, value)``,
+    a running sum over each user's few distinct values, and one aggregation
+    that takes the minimum with the user's own value.
     """
     und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     deg = und.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
@@ -237,21 +245,21 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         [F.count(F.lit(1))],
     )
     while True:
-        nb = und.join(core.select(F.col("user_id").alias("dst"), F.col("core").alias("c")), "dst").join(
-            core.select(F.col("user_id").alias("src"), F.col("core").alias("own")), "src"
-        )
-        capped = nb.select("src", F.least("c", "own").alias("c"))
-        hist = capped.groupBy("src", "c").agg(F.count(F.lit(1)).alias("k"))
-        w = Window.partitionBy("src").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
+        sent = und.join(core.select(F.col("user_id").alias("src"), F.col("core").alias("c")), "src")
+        hist = sent.groupBy(F.col("dst").alias("user_id"), "c").agg(F.count(F.lit(1)).alias("k"))
+        w = Window.partitionBy("user_id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
         h = (
             hist.withColumn("at_least", F.sum("k").over(w))
-            .groupBy(F.col("src").alias("user_id"))
-            .agg(F.max(F.least(F.col("c").cast("bigint"), F.col("at_least"))).cast("int").alias("h"))
+            .groupBy("user_id")
+            .agg(F.max(F.least(F.col("c").cast("bigint"), F.col("at_least"))).cast("int").alias("v"))
+            .select("user_id", "v", F.lit(None).cast("int").alias("own"))
         )
-        nxt = core.join(h, "user_id", "left").select(
-            "user_id",
-            F.least("core", F.coalesce("h", F.lit(0))).alias("core"),
-            (F.coalesce("h", F.lit(0)) < F.col("core")).alias("changed"),
+        mine = core.select("user_id", F.col("core").alias("v"), F.col("core").alias("own"))
+        nxt = (
+            mine.unionByName(h)
+            .groupBy("user_id")
+            .agg(F.min("v").alias("core"), F.max("own").alias("own"))
+            .select("user_id", "core", (F.col("core") < F.col("own")).alias("changed"))
         )
         core, row = rounds.materialize(nxt, [F.count(F.when(F.col("changed"), 1)).alias("changed")])
         if row["changed"] == 0:
@@ -264,6 +272,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scores
 
 
+@sized_by_users
 def hits(edges: DataFrame, rounds_to_run: int = 20) -> DataFrame:
     """``user_id, hub, authority`` after HITS rounds over distinct relations.
 

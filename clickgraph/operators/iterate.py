@@ -17,12 +17,21 @@ one stays, since the result reads it.
 
 from __future__ import annotations
 
+import functools
+import math
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
+# Target size of one shuffle partition of a per-user table.
+PARTITION_BYTES = 128 * 1024 * 1024
+# Rough serialized size of a per-user row beyond its id text.
+ROW_OVERHEAD_BYTES = 48
+
 
 def _remove(spark, path: str) -> None:
     """Delete a folder this run wrote, through the Hadoop file system API."""
@@ -68,3 +77,45 @@ class Rounds:
             _remove(old_spark, old_path)
         self.written = []
         return spark.read.parquet(path)
+
+
+@contextmanager
+def shuffle_partitions(spark, n: int):
+    """Run the enclosed jobs with ``n`` shuffle partitions, then restore the setting."""
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def partitions_for(spark, rows: int, bytes_per_row: int) -> int:
+    """Enough partitions for ``rows`` rows of ``bytes_per_row`` to stay near
+    ``PARTITION_BYTES`` each, and at least one per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows * bytes_per_row / PARTITION_BYTES))
+
+
+def sized_by_users(fn):
+    """Size the shuffles of an iterative graph job by its per-user tables.
+
+    Each round of these jobs moves tables with one row per user, so the
+    number of shuffle partitions should follow the user count, not a
+    session-wide default tuned for other work: too few and a partition
+    spills, too many and every round pays for empty tasks. One small job
+    counts the users first; the decorated function's first argument is the
+    edge DataFrame (``follower, followee``).
+    """
+
+    @functools.wraps(fn)
+    def wrapper(edges: DataFrame, *args, **kwargs):
+        spark = edges.sparkSession
+        ids = edges.select(F.explode(F.array("follower", "followee")).alias("user_id")).distinct()
+        stats = ids.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("user_id")).alias("w")).first()
+        rows, width = int(stats["n"] or 0), int(stats["w"] or 0)
+        with shuffle_partitions(spark, partitions_for(spark, rows, width + ROW_OVERHEAD_BYTES)):
+            return fn(edges, *args, **kwargs)
+
+    return wrapper
