@@ -88,6 +88,16 @@ def graph_size(edges: DataFrame) -> DataFrame:
     )
 
 
+def vertex_count(edges: DataFrame) -> DataFrame:
+    """One row ``num_vertices``: distinct ids on either end of an edge line."""
+    return vertices(edges).agg(F.count(F.lit(1)).alias("num_vertices"))
+
+
+def edge_count(edges: DataFrame) -> DataFrame:
+    """One row ``num_edges``: distinct (follower, followee) relations."""
+    return edges.select("follower", "followee").distinct().agg(F.count(F.lit(1)).alias("num_edges"))
+
+
 def edge_table(edges: DataFrame) -> DataFrame:
     """Each distinct relation once with its number of lines."""
     return edges.groupBy("follower", "followee").agg(F.count(F.lit(1)).alias("lines"))

@@ -53,6 +53,11 @@ def day_index(log_date: Column, start: str = WINDOW_START) -> Column:
     return F.datediff(log_date, F.lit(start).cast("date"))
 
 
+def decode_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """The same table with its text column percent-decoded (leniently, once)."""
+    return lines.withColumn(column, percent_decode(F.col(column)))
+
+
 def tokenize_lines(lines: DataFrame) -> DataFrame:
     """Add ``log_date`` (from the file name) and ``fields`` (the decoded, split line).
 

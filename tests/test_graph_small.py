@@ -137,3 +137,13 @@ def test_edge_line_flaws(spark):
          ("12\t34\t1", "extra_fields"), ("12\t\t34", "empty_id")]
     )
     assert sorted(map(tuple, parse_edges(df).collect())) == [("12", "34"), ("12", "34")]
+
+
+def test_counts_and_dangling_mass(spark):
+    edges = edges_of(spark, "ab ab ac ba bc")
+    assert G.vertex_count(edges).first()["num_vertices"] == 3
+    assert G.edge_count(edges).first()["num_edges"] == 4
+    ranks = spark.createDataFrame([("a", 0.2), ("b", 0.3), ("c", 0.5)], "user_id string, rank double")
+    assert PR.dangling_mass(ranks, edges).first()["dangling_mass"] == pytest.approx(0.5)
+    none = spark.createDataFrame([("a", 0.2)], "user_id string, rank double")
+    assert PR.dangling_mass(none, edges).first()["dangling_mass"] == 0.0

@@ -178,3 +178,8 @@ def test_decode_runs_once_in_the_plan(spark):
     df = spark.createDataFrame([(FILE, "en A 1 0")], "file_name string, line string")
     plan = pv.clean_records(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("UrlCodec.decode") == 1
+
+
+def test_decode_log_lines(spark):
+    df = spark.createDataFrame([(FILE, "en User%3AK6ka 34 0"), (FILE, "en C++ 1 0")], "file_name string, line string")
+    assert [r["line"] for r in pv.decode_log_lines(df).collect()] == ["en User:K6ka 34 0", "en C++ 1 0"]
