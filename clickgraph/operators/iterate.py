@@ -8,8 +8,8 @@ from a scan of that table. So:
   previous frame twice would otherwise double it every round);
 * a lost executor never replays earlier rounds: the table is on the shared
   checkpoint storage, not in executor memory;
-* a small aggregate over the written table gives the driver the per-round
-  scalars (counts, sums) and nothing else.
+* aggregates observed while the table is written give the driver the
+  per-round scalars (counts, sums) and nothing else, without a second job.
 
 Each table is removed once the round after next no longer needs it; the last
 one stays, since the result reads it.
@@ -22,7 +22,7 @@ import math
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -57,9 +57,11 @@ class Rounds:
         spark = df.sparkSession
         self.count += 1
         path = self._path(spark)
-        df.write.mode("errorifexists").parquet(path)
+        # The summary is observed while the table is written: one job, not two.
+        observation = Observation(f"round-{uuid.uuid4().hex}")
+        df.observe(observation, *summary).write.mode("errorifexists").parquet(path)
+        row = observation.get
         table = spark.read.parquet(path)
-        row = table.agg(*summary).first()
         self.written.append((spark, path))
         # The frame of two rounds ago is no longer read by anything.
         while len(self.written) > 2:
