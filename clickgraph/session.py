@@ -47,6 +47,13 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def broadcast_limit_bytes(spark: SparkSession) -> int:
     """Largest table this library broadcasts: the session's auto-broadcast threshold."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pageviews as pv
+from ..session import path_exists
 from ..operators.edges import parse_edges
 
 EDGE_SCHEMA = "line string, src_file string"
@@ -98,3 +99,65 @@ def read_latest(spark: SparkSession, output_path: str, keys: list[str]) -> DataF
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     )
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def hour_from_file_name(path):
+    """The hour a dump file covers, from its name (``...-yyyyMMdd-HHmmss``)."""
+    date = F.substring_index(F.substring_index(path, "-", -2), "-", 1)
+    hms = F.substring(F.substring_index(path, "-", -1), 1, 6)
+    return F.try_to_timestamp(F.concat(date, hms), F.lit("yyyyMMddHHmmss"))
+
+
+def run_hourly_title_views(
+    lines: DataFrame, output_path: str, checkpoint_path: str, watermark_hours: int = 6
+) -> None:
+    """Sum clean views per (hour, title) from a stream of dump files, dropping
+    every file that arrives behind a ``watermark_hours`` watermark.
+
+    Feed it one file per micro-batch in arrival order (``maxFilesPerTrigger``
+    of 1 over a landing folder, which the file source reads oldest first).
+    A file is dropped when an earlier batch held a file whose hour is more
+    than ``watermark_hours`` newer than its own. The newest hour per batch is
+    kept in ``output_path/hours``; each batch's sums go to
+    ``output_path/views/batch_id=N``. Both are rewritten if a batch is
+    replayed, so a restart neither loses nor double counts a file. Spark's
+    own event-time watermark only promises to keep data inside the delay, so
+    the rule is applied explicitly here.
+    """
+    limit = F.make_dt_interval(hours=F.lit(int(watermark_hours)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hours = batch.select(hour_from_file_name(F.col("file_name")).alias("hour_start")).where(
+            F.col("hour_start").isNotNull()
+        )
+        newest = hours.agg(F.max("hour_start")).first()[0]
+        prior = None
+        if path_exists(spark, f"{output_path}/hours"):
+            earlier = spark.read.parquet(f"{output_path}/hours").where(F.col("batch_id") < batch_id)
+            prior = earlier.agg(F.max("newest")).first()[0]
+        recs = pv.clean_records(batch).withColumn("hour_start", hour_from_file_name(F.col("file_name")))
+        if prior is not None:
+            recs = recs.where(F.col("hour_start") + limit >= F.lit(prior))
+        sums = recs.groupBy("hour_start", "title").agg(F.sum("views").alias("views"))
+        sums.write.mode("overwrite").parquet(f"{output_path}/views/batch_id={batch_id}")
+        spark.createDataFrame([(newest,)], "newest timestamp").write.mode("overwrite").parquet(
+            f"{output_path}/hours/batch_id={batch_id}"
+        )
+
+    query = (
+        lines.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def hourly_title_views(spark: SparkSession, output_path: str) -> DataFrame:
+    """``hour_start, title, views`` summed over all batches written so far."""
+    return (
+        spark.read.parquet(f"{output_path}/views")
+        .groupBy("hour_start", "title")
+        .agg(F.sum("views").alias("views"))
+    )

@@ -93,3 +93,53 @@ def test_incremental_series_equals_full_recompute(spark, tables):
     folder = tables["sf0.001"]
     result = sq.incremental_pageview_series(spark, folder, batch_files=200)
     assert_same_rows(result.collect(), pq.daily_view_series(spark, folder).collect())
+
+
+def test_hourly_watermark_stream_equals_batch_rule(spark):
+    """Files stream in arrival order, one per micro-batch; the six-hour
+    watermark must drop the same late files as the batch query."""
+    import datetime as dt
+    import os
+
+    from clickgraph.operators.topk import top_k_per_group
+
+    root = tempfile.mkdtemp(prefix="clickgraph-hourly-")
+    base = dt.datetime(2018, 3, 8, 0, 0)
+    # Made-up deliveries: (hour offset, arrival delay in hours); hours 2 and 3
+    # arrive long after later hours have landed, hour 5 arrives just in time.
+    deliveries = [(0, 1), (1, 1), (4, 1), (5, 1), (9, 1), (2, 9), (10, 1), (3, 2), (11, 1), (13, 1), (14, 2)]
+    listing, lines = [], []
+    for k, (h, delay) in enumerate(deliveries):
+        start = base + dt.timedelta(hours=h)
+        name = f"dumps/pageviews/2018/2018-03/pageviews-{start:%Y%m%d-%H}0000.gz"
+        arrived = start + dt.timedelta(hours=delay, minutes=k)
+        listing.append((name, start, arrived, 1000))
+        for t in range(12):
+            lines.append((name, f"en Title_{(t * 7 + h) % 15} {(t + 1) * (h + 1)} 0"))
+    folder = f"{root}/tables"
+    spark.createDataFrame(lines, "file_name string, line string").write.parquet(f"{folder}/pageview_lines.parquet")
+    spark.createDataFrame(
+        listing, "file_name string, hour_start timestamp, arrived_at timestamp, size_bytes bigint"
+    ).write.parquet(f"{folder}/hourly_files.parquet")
+    # One Parquet file per delivery, stamped with its arrival time.
+    src = f"{root}/landing"
+    os.makedirs(src)
+    by_file = spark.read.parquet(f"{folder}/pageview_lines.parquet")
+    for name, _, arrived, _ in sorted(listing, key=lambda r: r[2]):
+        stage = tempfile.mkdtemp(prefix="stage-", dir=root)
+        by_file.where(F.col("file_name") == name).coalesce(1).write.mode("overwrite").parquet(stage)
+        part = [x for x in os.listdir(stage) if x.endswith(".parquet")][0]
+        dst = f"{src}/{arrived:%Y%m%d%H%M}.parquet"
+        os.rename(f"{stage}/{part}", dst)
+        os.utime(dst, (arrived.timestamp(), arrived.timestamp()))
+    stream = C.read_stream(spark, src, C.PAGEVIEW_SCHEMA, max_files_per_trigger=1)
+    C.run_hourly_title_views(stream, f"{root}/out", f"{root}/state")
+    per_hour = C.hourly_title_views(spark, f"{root}/out")
+    got = top_k_per_group(per_hour, ["hour_start"], 10, [F.desc("views"), F.asc("title")])
+    got = sorted(map(tuple, got.select("hour_start", "position", "title", "views").collect()))
+    expected = sorted(map(tuple, pq.hourly_top_titles(spark, folder).collect()))
+    assert got == expected
+    # Hour 2 lands after hour 9 (7 hours newer) and is dropped; hour 3 lands
+    # after hour 4 only and stays.
+    hours = {r[0].hour for r in got}
+    assert 2 not in hours and {3, 5, 14} <= hours
