@@ -92,3 +92,29 @@ def test_components_on_made_up_graphs(spark, spec):
     assert to_dict(A.strongly_connected_components(edges), "user_id", "component") == B.scc(lines)
     assert to_dict(A.weakly_connected_components(edges), "user_id", "component") == B.wcc(lines)
     assert to_dict(A.core_numbers(edges), "user_id", "core") == B.core_numbers(lines)
+
+
+@pytest.fixture(scope="module")
+def odd_lines(tables):
+    return B.edge_lines(tables["odd"])
+
+
+def test_odd_tables_components_triangles_overlap(spark, tables, odd_lines):
+    folder = tables["odd"]
+    assert to_dict(gq.weakly_connected_components(spark, folder), "user_id", "component") == B.wcc(odd_lines)
+    assert to_dict(gq.strongly_connected_components(spark, folder), "user_id", "component") == B.scc(odd_lines)
+    t, w = B.triangles(odd_lines)
+    row = gq.triangle_count(spark, folder).first()
+    assert (row["triangles"], row["wedges"]) == (t, w)
+    got = {(r["user_a"], r["user_b"]): (r["common"], r["union_size"]) for r in gq.top_followed_jaccard(spark, folder).collect()}
+    assert got == {k: v[:2] for k, v in B.jaccard(odd_lines).items()}
+
+
+def test_odd_tables_suggestions_labels_hops(spark, tables, odd_lines):
+    folder = tables["odd"]
+    rows = gq.who_to_follow(spark, folder).collect()
+    assert {(r["user_id"], r["position"]): (r["candidate"], r["score"]) for r in rows} == B.who_to_follow(odd_lines)
+    labels = to_dict(gq.label_propagation_communities(spark, folder), "user_id", "label")
+    assert labels == B.label_propagation(odd_lines)
+    top = B.top_followed(odd_lines, 1)[0]
+    assert to_dict(gq.hop_distance_to_top_user(spark, folder), "user_id", "hops") == B.hops_to(odd_lines, top)
