@@ -39,7 +39,7 @@ def directed_pairs(edges: DataFrame) -> DataFrame:
 
 
 @sized_by_users
-def weakly_connected_components(edges: DataFrame) -> DataFrame:
+def weakly_connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, component``: the smallest id connected to each user, ignoring direction.
 
     Min-label propagation over both directions of every relation. Only users
@@ -47,7 +47,8 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
     only the part of the graph still changing.
     """
     und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    start = vertices(edges).select("user_id", F.col("user_id").alias("value"))
+    users = users if users is not None else vertices(edges)
+    start = users.select("user_id", F.col("user_id").alias("value"))
     result = _min_fixpoint(und, start).select(
         "user_id", F.col("value").alias("component")
     )
@@ -89,7 +90,7 @@ def _min_fixpoint(pairs: DataFrame, start: DataFrame) -> DataFrame:
 
 
 @sized_by_users
-def strongly_connected_components(edges: DataFrame) -> DataFrame:
+def strongly_connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, component``: the smallest id among users that both reach and are
     reached by each user along follow direction.
 
@@ -102,7 +103,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     components, which clears fringes cheaply.
     """
     pairs = directed_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    remaining = cut_lineage(vertices(edges))
+    remaining = users if users is not None else cut_lineage(vertices(edges))
     pieces = []
     while True:
         live = cut_lineage(
@@ -147,7 +148,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
 
 
 @sized_by_users
-def hop_distance_to(edges: DataFrame, target: str) -> DataFrame:
+def hop_distance_to(edges: DataFrame, target: str, users: DataFrame | None = None) -> DataFrame:
     """``user_id, hops``: fewest follow lines from each user to ``target``.
 
     Breadth-first search backwards from ``target``: each round takes the
@@ -192,7 +193,7 @@ def hop_distance_to(edges: DataFrame, target: str) -> DataFrame:
 
 
 @sized_by_users
-def label_propagation(edges: DataFrame, rounds_to_run: int = 5) -> DataFrame:
+def label_propagation(edges: DataFrame, rounds_to_run: int = 5, users: DataFrame | None = None) -> DataFrame:
     """``user_id, label`` after synchronous label-propagation rounds.
 
     Each round every user takes the label most of its neighbours held (ties to
@@ -202,8 +203,9 @@ def label_propagation(edges: DataFrame, rounds_to_run: int = 5) -> DataFrame:
     """
     und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     rounds = Rounds()
+    users = users if users is not None else vertices(edges)
     labels, _ = rounds.materialize(
-        vertices(edges).select("user_id", F.col("user_id").alias("label")), [F.count(F.lit(1))]
+        users.select("user_id", F.col("user_id").alias("label")), [F.count(F.lit(1))]
     )
     for _ in range(rounds_to_run):
         counts = (
@@ -224,7 +226,7 @@ def label_propagation(edges: DataFrame, rounds_to_run: int = 5) -> DataFrame:
 
 
 @sized_by_users
-def core_numbers(edges: DataFrame) -> DataFrame:
+def core_numbers(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, core``: the k-core number of every user of the undirected simple graph.
 
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi,
@@ -238,7 +240,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     deg = und.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
-    users = vertices(edges)
+    users = users if users is not None else vertices(edges)
     rounds = Rounds()
     core, _ = rounds.materialize(
         users.join(deg, "user_id", "left").select("user_id", F.coalesce("core", F.lit(0)).alias("core")),
@@ -273,7 +275,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 
 @sized_by_users
-def hits(edges: DataFrame, rounds_to_run: int = 20) -> DataFrame:
+def hits(edges: DataFrame, rounds_to_run: int = 20, users: DataFrame | None = None) -> DataFrame:
     """``user_id, hub, authority`` after HITS rounds over distinct relations.
 
     Each round: authority(v) = sum of hub(u) over u -> v, then hub(u) = sum of
@@ -282,7 +284,7 @@ def hits(edges: DataFrame, rounds_to_run: int = 20) -> DataFrame:
     next side is computed, so each half-round is one join and one aggregation.
     """
     pairs = directed_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    users = vertices(edges)
+    users = users if users is not None else vertices(edges)
     rounds = Rounds()
     hub, row = rounds.materialize(
         users.select("user_id", F.lit(1.0).alias("score")),

@@ -106,18 +106,22 @@ def sized_by_users(fn):
     Each round of these jobs moves tables with one row per user, so the
     number of shuffle partitions should follow the user count, not a
     session-wide default tuned for other work: too few and a partition
-    spills, too many and every round pays for empty tasks. One small job
-    counts the users first; the decorated function's first argument is the
-    edge DataFrame (``follower, followee``).
+    spills, too many and every round pays for empty tasks. The distinct
+    users are written once and counted first, and handed to the decorated
+    function as ``users``; its first argument is the edge DataFrame
+    (``follower, followee``).
     """
 
     @functools.wraps(fn)
     def wrapper(edges: DataFrame, *args, **kwargs):
+        from ..session import cut_lineage
+
         spark = edges.sparkSession
         ids = edges.select(F.explode(F.array("follower", "followee")).alias("user_id")).distinct()
-        stats = ids.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("user_id")).alias("w")).first()
+        users = cut_lineage(ids, "users")
+        stats = users.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("user_id")).alias("w")).first()
         rows, width = int(stats["n"] or 0), int(stats["w"] or 0)
         with shuffle_partitions(spark, partitions_for(spark, rows, width + ROW_OVERHEAD_BYTES)):
-            return fn(edges, *args, **kwargs)
+            return fn(edges, *args, users=users, **kwargs)
 
     return wrapper
