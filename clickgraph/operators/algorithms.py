@@ -280,37 +280,45 @@ def hits(edges: DataFrame, rounds_to_run: int = 20, users: DataFrame | None = No
 
     Each round: authority(v) = sum of hub(u) over u -> v, then hub(u) = sum of
     the new authority(v) over u -> v, each scaled to Euclidean length one.
-    Scores are kept unscaled with their norm; the scale is applied when the
-    next side is computed, so each half-round is one join and one aggregation.
+    Scaling the authority vector only rescales the next hub vector, which is
+    scaled anyway, so a round computes authority without materializing it
+    and writes only the new hub with its observed length: one job per round.
+    The last authority vector is computed once more from the hub vector
+    before it and scaled by its own length.
     """
     pairs = directed_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
     users = users if users is not None else vertices(edges)
     rounds = Rounds()
-    hub, row = rounds.materialize(
-        users.select("user_id", F.lit(1.0).alias("score")),
-        [F.sum(F.col("score") * F.col("score")).alias("ss")],
-    )
-    hub_norm = float(row["ss"] or 0.0) ** 0.5
-    auth, auth_norm = None, 0.0
+    square_sum = [F.coalesce(F.sum(F.col("score") * F.col("score")), F.lit(0.0)).alias("ss")]
+
+    def authority_from(hub: DataFrame, scale: float) -> DataFrame:
+        return (
+            pairs.join(hub.select(F.col("user_id").alias("src"), "score"), "src")
+            .groupBy(F.col("dst").alias("user_id"))
+            .agg((F.sum("score") * F.lit(scale)).alias("score"))
+        )
+
+    def inv(square: float) -> float:
+        return 0.0 if square <= 0 else 1.0 / square**0.5
+
+    hub, row = rounds.materialize(users.select("user_id", F.lit(1.0).alias("score")), square_sum)
+    hub_scale = inv(float(row["ss"]))
+    before_last, before_last_scale = hub, hub_scale
     for _ in range(rounds_to_run):
-        # Scaling hub by a positive constant does not change the scaled authority.
-        hscale = 0.0 if hub_norm == 0 else 1.0 / hub_norm
-        a = pairs.join(hub.select(F.col("user_id").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("user_id")
-        ).agg((F.sum("score") * F.lit(hscale)).alias("score"))
-        auth, row = rounds.materialize(a, [F.sum(F.col("score") * F.col("score")).alias("ss")])
-        auth_norm = float(row["ss"] or 0.0) ** 0.5
-        ascale = 0.0 if auth_norm == 0 else 1.0 / auth_norm
-        h = pairs.join(auth.select(F.col("user_id").alias("dst"), "score"), "dst").groupBy(
-            F.col("src").alias("user_id")
-        ).agg((F.sum("score") * F.lit(ascale)).alias("score"))
-        hub, row = rounds.materialize(h, [F.sum(F.col("score") * F.col("score")).alias("ss")])
-        hub_norm = float(row["ss"] or 0.0) ** 0.5
-    hscale = 0.0 if hub_norm == 0 else 1.0 / hub_norm
-    ascale = 0.0 if auth_norm == 0 else 1.0 / auth_norm
+        before_last, before_last_scale = hub, hub_scale
+        auth = authority_from(hub, hub_scale)
+        new_hub = (
+            pairs.join(auth.select(F.col("user_id").alias("dst"), "score"), "dst")
+            .groupBy(F.col("src").alias("user_id"))
+            .agg(F.sum("score").alias("score"))
+        )
+        hub, row = rounds.materialize(new_hub, square_sum)
+        hub_scale = inv(float(row["ss"]))
+    auth, row = rounds.materialize(authority_from(before_last, before_last_scale), square_sum)
+    auth_scale = inv(float(row["ss"]))
     out = (
-        users.join(hub.select("user_id", (F.col("score") * hscale).alias("hub")), "user_id", "left")
-        .join(auth.select("user_id", (F.col("score") * ascale).alias("authority")), "user_id", "left")
+        users.join(hub.select("user_id", (F.col("score") * F.lit(hub_scale)).alias("hub")), "user_id", "left")
+        .join(auth.select("user_id", (F.col("score") * F.lit(auth_scale)).alias("authority")), "user_id", "left")
         .select(
             "user_id",
             F.coalesce("hub", F.lit(0.0)).alias("hub"),
