@@ -31,11 +31,14 @@ def main(argv=None) -> None:
     parser.add_argument("--format", choices=["text", "parquet"], default="text", help="input format")
     parser.add_argument("--rejects", help="quarantine table for rejected lines")
     parser.add_argument("--parquet", help="also write the top-followed table as Parquet here")
+    parser.add_argument(
+        "--strict", action="store_true", help="pageview-report: fail on non-integer views of a kept line"
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"clickgraph-{args.job}").getOrCreate()
     if args.job == "pageview-report":
-        jobs.pageview_report_job(spark, args.input, args.output, args.format)
+        jobs.pageview_report_job(spark, args.input, args.output, args.format, strict=args.strict)
     elif args.job == "pageview-records":
         jobs.build_pageview_records(spark, args.input, args.output, args.rejects, args.format)
     elif args.job == "edge-table":

@@ -110,10 +110,13 @@ def classify_lines(lines: DataFrame, **rules) -> DataFrame:
     return tokenize_lines(lines).withColumn("reason", reject_reason(**rules))
 
 
-def clean_records(lines: DataFrame, **rules) -> DataFrame:
+def clean_records(lines: DataFrame, strict: bool = False, **rules) -> DataFrame:
     """The clean table: one row per kept line, repeats kept.
 
-    Columns: file_name, log_date, domain, title, views (BIGINT).
+    Columns: file_name, log_date, domain, title, views (BIGINT). With
+    ``strict`` a line that passes every rule but has a views field that is
+    not an integer fails the job (inside the plan, so no extra pass runs)
+    instead of being quarantined.
     """
     start = rules.get("start", WINDOW_START)
     days = rules.get("days", WINDOW_DAYS)
@@ -121,15 +124,22 @@ def clean_records(lines: DataFrame, **rules) -> DataFrame:
     # Lines dated outside the window are dropped before they are decoded; the
     # test is on the file name's date text, so it is cheap wherever it runs.
     dated = lines.where(date_token_between(F.col("file_name"), start, last))
+    views = field(2).try_cast("bigint")
+    kept = F.col("reason").isNull()
+    if strict:
+        bad = F.col("reason") == "views"
+        kept = kept | bad
+        message = F.concat(F.lit("views is not an integer in "), F.col("file_name"), F.lit(": "), F.col("line"))
+        views = F.when(bad, F.raise_error(message)).otherwise(views)
     return (
         classify_lines(dated, **rules)
-        .where(F.col("reason").isNull())
+        .where(kept)
         .select(
             "file_name",
             "log_date",
             field(0).alias("domain"),
             field(1).alias("title"),
-            field(2).try_cast("bigint").alias("views"),
+            views.cast("bigint").alias("views"),
         )
     )
 

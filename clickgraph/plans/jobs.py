@@ -56,12 +56,16 @@ def build_pageview_records(
 
 
 def pageview_report_job(
-    spark: SparkSession, input_path: str, output_path: str, input_format: str = "text"
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "text", strict: bool = False
 ) -> DataFrame:
     """The whole log job: clean, build 30-day series, keep titles over 100,000
-    views, and write ``total<TAB>title<TAB>day0..day29`` text lines."""
+    views, and write ``total<TAB>title<TAB>day0..day29`` text lines.
+
+    With ``strict`` the job fails on a kept line whose views are not an
+    integer, rather than leaving that line out.
+    """
     lines = _pageview_input(spark, input_path, input_format)
-    report = pv.popular_series(pv.daily_view_series(pv.clean_records(lines)))
+    report = pv.popular_series(pv.daily_view_series(pv.clean_records(lines, strict=strict)))
     write_text_lines(pv.format_pageview_report(report), output_path)
     return pv.parse_pageview_report(spark.read.text(output_path)).select("total_views", "title", "daily_views")
 

@@ -183,3 +183,12 @@ def test_decode_runs_once_in_the_plan(spark):
 def test_decode_log_lines(spark):
     df = spark.createDataFrame([(FILE, "en User%3AK6ka 34 0"), (FILE, "en C++ 1 0")], "file_name string, line string")
     assert [r["line"] for r in pv.decode_log_lines(df).collect()] == ["en User:K6ka 34 0", "en C++ 1 0"]
+
+
+def test_strict_cleaning_fails_on_bad_views(spark):
+    df = spark.createDataFrame([(FILE, "en Alpha 1.5 0"), (FILE, "en Beta 3 0"), (FILE, "fr Gamma x 0")], "file_name string, line string")
+    assert [r["title"] for r in pv.clean_records(df).collect()] == ["Beta"]
+    ok = spark.createDataFrame([(FILE, "en Beta 3 0"), (FILE, "fr Gamma x 0")], "file_name string, line string")
+    assert [r["views"] for r in pv.clean_records(ok, strict=True).collect()] == [3]
+    with pytest.raises(Exception, match="views is not an integer"):
+        pv.clean_records(df, strict=True).collect()
