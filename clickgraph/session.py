@@ -1,36 +1,45 @@
-"""Session helpers: the checkpoint folder and size-checked broadcasts."""
+"""Session helpers: scratch tables on the cluster's shared storage, and size-checked broadcasts."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The folder where iterative jobs cut their lineage.
+    """The shared folder for checkpoints and scratch tables.
 
-    Uses the directory the session already has, or the one named by
-    ``spark.checkpoint.dir``. Only a local-mode session with neither gets a
-    fresh private temporary folder (there is a single machine then); on a
-    cluster a shared folder must be configured, so this raises instead.
+    That is the checkpoint folder the session already has, else the one named
+    by ``spark.checkpoint.dir``, else a folder in the session's warehouse,
+    which every executor can reach as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickgraph-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "set spark.checkpoint.dir to a shared folder: iterative jobs checkpoint each round"
-    )
+    if not current:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(folder)
+        current = sc.getCheckpointDir()
+    return current
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it wants it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/clickgraph-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    fs, hadoop_path = _file_system(spark, path)
+    fs.deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
@@ -40,18 +49,46 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     survives the loss of the executors that computed it, and the returned
     frame has no lineage: later plans start from a plain scan. One write job
     computes it (a ``checkpoint()`` of an uncached frame computes it twice).
+    The table is deleted when the session's JVM ends.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/clickgraph-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return _write_scratch(df, name)[0]
+
+
+class Scratch:
+    """Writes intermediate tables; see ``scratch_tables``."""
+
+    def __init__(self):
+        self.paths: list[tuple[SparkSession, str]] = []
+
+    def table(self, df: DataFrame, name: str = "step") -> DataFrame:
+        table, path = _write_scratch(df, name)
+        self.paths.append((df.sparkSession, path))
+        return table
+
+    def clear(self) -> None:
+        for spark, path in self.paths:
+            fs, hadoop_path = _file_system(spark, path)
+            fs.delete(hadoop_path, True)
+        self.paths = []
+
+
+@contextmanager
+def scratch_tables():
+    """Intermediate tables that are deleted when the block ends.
+
+    Results that outlive the block must be written first (``cut_lineage``).
+    """
+    scratch = Scratch()
+    try:
+        yield scratch
+    finally:
+        scratch.clear()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
 
 
 def broadcast_limit_bytes(spark: SparkSession) -> int:
