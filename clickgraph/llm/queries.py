@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.readers import table_path
+from .embedding_dedup import link_embeddings
+from .minhash_dedup import link_documents
 from .mixing import place_documents, word_count
 from .packing import pack_documents
 
@@ -32,3 +34,13 @@ def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents", "doc_id", "text")
     sizes = cut_lineage(docs.select("doc_id", word_count(docs["text"]).alias("n_words")), "sizes")
     return pack_documents(sizes, length="n_words")
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, how many others have a cosine of 0.9 or more with it, and its group."""
+    return link_embeddings(_read(spark, folder, "embeddings", "vec_id", "embedding"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate documents (five-word runs, similarity 0.85) each document is in."""
+    return link_documents(_read(spark, folder, "documents", "doc_id", "text"), percent=85)

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 1 << 14
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -76,12 +77,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that together hold at most ``most`` bytes of text, or one longer text."""
+    """Ranges of at most ``SLICE_ROWS`` rows with at most ``most`` bytes of text, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, begin = np.cumsum(sizes), 0
     while begin < len(sizes):
         done = ends[begin - 1] if begin else 0
         end = max(begin + 1, int(np.searchsorted(ends, done + most, side="right")))
+        end = min(end, begin + SLICE_ROWS)
         yield begin, end
         begin = end
 
