@@ -82,7 +82,7 @@ def sketches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         start = np.concatenate([[0], np.cumsum(size)[:-1]])
         item = np.arange(size.sum()) - np.repeat(start - offsets[open_sets], size)
         owner = np.repeat(open_sets, size)
-        thrown = mix(values[item] + np.uint64(turn + 1) * np.uint64(0x9E3779B97F4A7C15))
+        thrown = mix(values[item] + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
         value = (np.uint64(turn) << np.uint64(56)) | (thrown & low)
         if turn < BINS:
             bins = ((thrown >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)
