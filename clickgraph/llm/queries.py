@@ -15,7 +15,9 @@ from ..sources.readers import table_path
 from .embedding_dedup import link_embeddings
 from .minhash_dedup import link_documents
 from .mixing import place_documents, word_count
+from .neighbours import nearest_vectors
 from .packing import pack_documents
+from .substring_dedup import remove_repeats
 
 
 def _read(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -44,3 +46,15 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicate documents (five-word runs, similarity 0.85) each document is in."""
     return link_documents(_read(spark, folder, "documents", "doc_id", "text"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of 20 words that start earlier in the corpus."""
+    cleaned = remove_repeats(_read(spark, folder, "documents", "doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = _read(spark, folder, "embeddings", "vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
