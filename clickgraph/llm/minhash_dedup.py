@@ -217,7 +217,8 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         alike = each_unit(meetings, _similar_sketches(percent / 100 - SKETCH_MARGIN), "a long, b long")
         groups = connected_components(alike)
         units = tiled_groups(groups.select(F.col("node").alias("doc_id"), "component"), "component", "doc_id", TILE)
-        links = each_unit(docs.select("doc_id", "text").join(units, "doc_id"), _similar_sets(percent), "a long, b long")
+        # A merge join at every size: the candidates grow with the corpus.
+        links = each_unit(docs.select("doc_id", "text").join(units.hint("merge"), "doc_id"), _similar_sets(percent), "a long, b long")
         parts = connected_components(links)
         found = classes.join(parts, F.col("first") == F.col("node"), "left").select(
             "set_1", "set_2", F.coalesce("component", "first").alias("component")
