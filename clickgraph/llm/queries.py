@@ -17,7 +17,9 @@ from .minhash_dedup import link_documents
 from .mixing import place_documents, word_count
 from .neighbours import nearest_vectors
 from .packing import pack_documents
+from .quality import resample_documents
 from .substring_dedup import remove_repeats
+from .toxicity import fit_toxicity, fold, score_toxicity
 
 
 def _read(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -58,3 +60,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     vectors = _read(spark, folder, "embeddings", "vec_id", "embedding")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def resampled_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents importance resampling towards texts labelled good keeps, and their log weights."""
+    labels = _read(spark, folder, "labels", "doc_id", "quality")
+    return resample_documents(_read(spark, folder, "documents", "doc_id", "text"), labels).select("doc_id", "weight", "kept")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from labels outside the held-out fifth."""
+    docs = _read(spark, folder, "documents", "doc_id", "text").withColumn("held_out", fold(F.col("doc_id"), 5).eqNullSafe(F.lit(0)))
+    labels = _read(spark, folder, "labels", "doc_id", "toxic").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    scores = score_toxicity(docs, model, "doc_id", "held_out")
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
