@@ -19,6 +19,7 @@ from .neighbours import nearest_vectors
 from .packing import pack_documents
 from .quality import resample_documents
 from .substring_dedup import remove_repeats
+from .suffix_model import score_texts
 from .toxicity import fit_toxicity, fold, score_toxicity
 
 
@@ -75,3 +76,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
     scores = score_toxicity(docs, model, "doc_id", "held_out")
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document by a suffix tree learned from six sevenths of them."""
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    return score_texts(docs.withColumn("held_out", fold(F.col("doc_id"), 7).eqNullSafe(F.lit(2))))
