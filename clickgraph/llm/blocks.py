@@ -31,7 +31,9 @@ def slices_by_range(block: int, blocks: int, keys: np.ndarray, *arrays: np.ndarr
     bounds = np.searchsorted(keys, np.array([(i << 64) // blocks for i in range(1, blocks)], dtype=np.uint64))
     bounds = np.concatenate([[0], bounds, [len(keys)]]).astype(np.int64)
     parts = np.flatnonzero(np.diff(bounds))
-    pieces = [[a[bounds[p] : bounds[p + 1]].tobytes() for a in (keys, *arrays)] for p in parts]
+    # Both halves of the keys on their own: sorted upper halves hardly take space once compressed.
+    halves = ((keys >> np.uint64(32)).astype(np.uint32), keys.astype(np.uint32))
+    pieces = [[a[bounds[p] : bounds[p + 1]].tobytes() for a in (*halves, *arrays)] for p in parts]
     return pa.table([pa.array(parts, pa.int32()), pa.array([block] * len(parts), pa.int32()), pa.array(pieces, pa.list_(pa.binary()))], ["part", "block", "arrays"])
 
 
@@ -45,7 +47,8 @@ def answer(asked: DataFrame, kinds: list[type], find: Callable[..., tuple[list[n
 
     def run(table: pa.Table) -> pa.Table:
         pieces = table.column("arrays").to_pylist()
-        columns = [np.concatenate([np.frombuffer(p[i], k) for p in pieces]) for i, k in enumerate([np.uint64, *kinds])]
+        high, low, *columns = [np.concatenate([np.frombuffer(p[i], k) for p in pieces]) for i, k in enumerate([np.uint32, np.uint32, *kinds])]
+        columns.insert(0, (high.astype(np.uint64) << np.uint64(32)) | low)
         order = np.argsort(columns[0], kind="stable")
         ordered = columns[0][order]
         new = np.ones(len(ordered), dtype=bool)
@@ -54,7 +57,7 @@ def answer(asked: DataFrame, kinds: list[type], find: Callable[..., tuple[list[n
         found, figures = find(ordered[first], np.add.reduceat(columns[1][order].astype(np.int64), first), *(c[order][first] for c in columns[2:]))
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.cumsum(new) - 1
-        ends = np.cumsum([len(p[0]) // 8 for p in pieces])[:-1]
+        ends = np.cumsum([len(p[0]) // 4 for p in pieces])[:-1]
         back = [[x.tobytes() for x in row] for row in zip(*(np.split(f[place], ends) for f in found))]
         part = table.column("part")[0].as_py()
         return pa.table(

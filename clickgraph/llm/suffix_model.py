@@ -101,13 +101,15 @@ def _ask_contexts(blocks: int):
         unique, first, where = np.unique(keys, return_index=True, return_inverse=True)
         train = ~docs.column("held_out").to_numpy()[row[place]]
         times = np.bincount(where[train], minlength=len(unique)).astype(np.int32)
-        return slices_by_range(docs.column("block")[0].as_py(), blocks, unique, times, count[place[first]].astype(np.float32))
+        # The test needs the next word's frequency only roughly: eighths of a power of two.
+        size = np.round(8 * np.log2(np.maximum(count[place[first]], 1))).astype(np.uint16)
+        return slices_by_range(docs.column("block")[0].as_py(), blocks, unique, times, size)
 
     return run
 
 
 def _find_states(words: int):
-    def find(keys, times, next_count):
+    def find(keys, times, next_size):
         """Own share of each next word, and the share left to overall frequency; (0, 0) where the context is no state."""
         context = keys & HIGH
         first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
@@ -116,13 +118,13 @@ def _find_states(words: int):
         n = np.add.reduceat(times, first)
         kept = np.where(named, np.maximum(times - DISCOUNT, 0), 0)
         total, left = np.repeat(np.maximum(n, 1), size), np.repeat(n - np.add.reduceat(kept, first), size)
-        overall = (1 - UNSEEN) * np.maximum(next_count, 1) / words
+        overall = (1 - UNSEEN) * 2 ** (next_size / 8) / words
         # Each occurrence predicted from the others, against its overall frequency.
         others = np.where(named, np.maximum(times - 1 - DISCOUNT, 0) / overall, 0) + left
         better = np.log(np.maximum(others, 1e-300) / np.maximum(total - 1, 1))
         gain = np.add.reduceat(np.where(times > 0, times * better, 0.0), first)
         state = np.repeat((gain > 0) & (n > 1), size)
-        return [np.where(state, kept / total, 0), np.where(state, left / total, 0)], np.zeros(1)
+        return [np.where(state, x / total, 0).astype(np.float32) for x in (kept, left)], np.zeros(1)
 
     return find
 
@@ -135,7 +137,7 @@ def _score(words: int):
             return pa.table({"doc_id": pa.array([None], pa.int64()), "held_out": [False], "n_tokens": [0], "n_known": [0], "types": [types], "counted": [0.0], "score": [0.0]})
         kind = answers.column("kind").to_numpy()
         _, row, count, found, keys = _known(docs, answers.filter(pa.array(kind == 0)))
-        own, rest = read_answers(answers.filter(pa.array(kind == 1)), [np.float64, np.float64])
+        own, rest = read_answers(answers.filter(pa.array(kind == 1)), [np.float32, np.float32])
         _, where = np.unique(keys, return_inverse=True)
         overall = np.where(count > 0, (1 - UNSEEN) * count / max(words, 1), UNSEEN)
         chance, begin = overall.copy(), 0
@@ -176,7 +178,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     by_block = dealt.groupBy("block")
     counts = answer(by_block.applyInArrow(_ask_words(blocks), ASKED), [np.int32], _count_words)
     asked = by_block.cogroup(counts.groupBy("block")).applyInArrow(_ask_contexts(blocks), ASKED)
-    states = answer(asked, [np.int32, np.float32], _find_states(max(words, 1)))
+    states = answer(asked, [np.int32, np.uint16], _find_states(max(words, 1)))
     answers = counts.withColumn("kind", F.lit(0)).unionByName(states.where("block >= 0").withColumn("kind", F.lit(1)))
     with scratch_tables() as scratch:
         scored = scratch.table(
