@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .components import connected_components
 from .graph import follower_counts, simple_undirected_edges, vertices
 from .iterate import Rounds, sized_by_users
 
@@ -38,22 +39,13 @@ def directed_pairs(edges: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ connectivity
 
 
-@sized_by_users
-def weakly_connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """``user_id, component``: the smallest id connected to each user, ignoring direction.
-
-    Min-label propagation over both directions of every relation. Only users
-    whose label dropped in the last round send messages, so late rounds touch
-    only the part of the graph still changing.
-    """
-    und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    users = users if users is not None else vertices(edges)
-    start = users.select("user_id", F.col("user_id").alias("value"))
-    result = _min_fixpoint(und, start).select(
-        "user_id", F.col("value").alias("component")
+def weakly_connected_components(edges: DataFrame) -> DataFrame:
+    """``user_id, component``: the smallest id connected to each user, ignoring direction."""
+    parts = connected_components(edges.select("follower", "followee"))
+    users = vertices(edges).select("user_id")
+    return users.join(parts, F.col("user_id") == F.col("node"), "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component")
     )
-    und.unpersist()
-    return result
 
 
 def _min_fixpoint(pairs: DataFrame, start: DataFrame) -> DataFrame:
@@ -174,16 +166,11 @@ def hop_distance_to(edges: DataFrame, target: str, users: DataFrame | None = Non
             .join(visited.select("user_id"), "user_id", "left_anti")
             .select("user_id", F.lit(k).alias("hops"))
         )
-        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        if nxt.count() == 0:
-            nxt.unpersist()
+        visited, row = rounds.materialize(visited.unionByName(nxt), [F.count(F.when(F.col("hops") == k, 1)).alias("new")])
+        if row["new"] == 0:
             break
-        if frontier is not visited:
-            frontier.unpersist()
-        frontier = nxt
-        visited, _ = rounds.materialize(visited.unionByName(nxt), [F.count(F.lit(1))])
-    if frontier is not visited:
-        frontier.unpersist()
+        # Read from the table just written, so that no round depends on an earlier one.
+        frontier = visited.where(F.col("hops") == k)
     result = rounds.finish(visited)
     pairs.unpersist()
     return result

@@ -27,9 +27,9 @@ def automated_traffic(
 ) -> DataFrame:
     """Titles whose hourly view pattern does not look human.
 
-    Only titles seen in at least ``min_hours`` distinct dump hours with at
-    least ``min_views`` clean views are judged, so sparse titles are not
-    flagged on thin evidence. Per title, over the dump hours it was seen in:
+    Only titles with at least ``min_views`` clean views are judged, and for
+    anything but a burst only those seen in at least ``min_hours`` distinct dump
+    hours, so sparse titles are not flagged on thin evidence. Per title, over the dump hours it was seen in:
 
     * ``peak_hour_share``: share of its views in its single busiest dump hour;
     * ``variation``: standard deviation over mean of its views per hour
@@ -67,7 +67,10 @@ def automated_traffic(
         F.count(F.lit(1)).cast("int").alias("hours_seen"),
         F.max("v").alias("peak"),
         (F.stddev_pop("v") / F.mean("v")).alias("variation"),
-    ).where((F.col("total_views") >= min_views) & (F.col("hours_seen") >= min_hours))
+    ).where(
+        (F.col("total_views") >= min_views)
+        & ((F.col("hours_seen") >= min_hours) | (F.col("peak") >= burst_share * F.col("total_views")))
+    )
     out = slots.join(profile, "title").select(
         "title",
         "total_views",
