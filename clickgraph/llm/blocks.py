@@ -26,14 +26,28 @@ def block_count(docs: DataFrame) -> int:
     return int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The array compressed, all first bytes before all second ones, so that small and repeated values take little space."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def slices_by_range(block: int, blocks: int, keys: np.ndarray, *arrays: np.ndarray) -> pa.Table:
     """A row per value range: the sorted ``keys`` in it and their part of the other arrays."""
     bounds = np.searchsorted(keys, np.array([(i << 64) // blocks for i in range(1, blocks)], dtype=np.uint64))
     bounds = np.concatenate([[0], bounds, [len(keys)]]).astype(np.int64)
     parts = np.flatnonzero(np.diff(bounds))
-    # Both halves of the keys on their own: sorted upper halves hardly take space once compressed.
-    halves = ((keys >> np.uint64(32)).astype(np.uint32), keys.astype(np.uint32))
-    pieces = [[a[bounds[p] : bounds[p + 1]].tobytes() for a in (*halves, *arrays)] for p in parts]
+    # Both halves of the keys on their own: steps between sorted upper halves hardly take space once compressed.
+    high, low = (keys >> np.uint64(32)).astype(np.uint32), keys.astype(np.uint32)
+    pieces = []
+    for begin, end in zip(bounds[parts], bounds[parts + 1]):
+        steps = np.diff(high[begin:end], prepend=np.uint32(0))
+        pieces.append([_pack(a) for a in (steps, low[begin:end], *(a[begin:end] for a in arrays))])
     return pa.table([pa.array(parts, pa.int32()), pa.array([block] * len(parts), pa.int32()), pa.array(pieces, pa.list_(pa.binary()))], ["part", "block", "arrays"])
 
 
@@ -47,7 +61,8 @@ def answer(asked: DataFrame, kinds: list[type], find: Callable[..., tuple[list[n
 
     def run(table: pa.Table) -> pa.Table:
         pieces = table.column("arrays").to_pylist()
-        high, low, *columns = [np.concatenate([np.frombuffer(p[i], k) for p in pieces]) for i, k in enumerate([np.uint32, np.uint32, *kinds])]
+        highs = [np.cumsum(_unpack(p[0], np.uint32), dtype=np.uint32) for p in pieces]
+        high, low, *columns = [np.concatenate(highs), *(np.concatenate([_unpack(p[i], k) for p in pieces]) for i, k in enumerate([np.uint32, *kinds], 1))]
         columns.insert(0, (high.astype(np.uint64) << np.uint64(32)) | low)
         order = np.argsort(columns[0], kind="stable")
         ordered = columns[0][order]
@@ -57,8 +72,8 @@ def answer(asked: DataFrame, kinds: list[type], find: Callable[..., tuple[list[n
         found, figures = find(ordered[first], np.add.reduceat(columns[1][order].astype(np.int64), first), *(c[order][first] for c in columns[2:]))
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.cumsum(new) - 1
-        ends = np.cumsum([len(p[0]) // 4 for p in pieces])[:-1]
-        back = [[x.tobytes() for x in row] for row in zip(*(np.split(f[place], ends) for f in found))]
+        ends = np.cumsum([len(h) for h in highs])[:-1]
+        back = [[_pack(x) for x in row] for row in zip(*(np.split(f[place], ends) for f in found))]
         part = table.column("part")[0].as_py()
         return pa.table(
             [
@@ -76,4 +91,4 @@ def read_answers(answers: pa.Table, kinds: list[type]) -> list[np.ndarray]:
     """The arrays of a block, along its sorted keys."""
     order = np.argsort(answers.column("part").to_numpy(), kind="stable")
     pieces = answers.column("arrays").to_pylist()
-    return [np.concatenate([np.zeros(0, k), *(np.frombuffer(pieces[j][i], k) for j in order)]) for i, k in enumerate(kinds)]
+    return [np.concatenate([np.zeros(0, k), *(_unpack(pieces[j][i], k) for j in order)]) for i, k in enumerate(kinds)]

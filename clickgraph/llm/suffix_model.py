@@ -33,6 +33,7 @@ DISCOUNT = 0.75
 COMMON = (50, 5000)
 # Next words that occur less often are counted together after each context, as key 0.
 NEXT = 50
+COUNTER = 23
 END = np.uint64(0x5EED5EED5EED5EED)
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -52,12 +53,12 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(rows)
 
 
-def _contexts(token: np.ndarray, row: np.ndarray, count: np.ndarray):
+def _contexts(token: np.ndarray, row: np.ndarray, count: np.ndarray, number: np.ndarray):
     """For each context length: the places scored from such a context, and their keys.
 
-    The upper half of a key names the context and the lower half the next word.
+    The upper half of a key names the context and the lower half is the number of the next word.
     """
-    word = np.where(count >= NEXT, (token >> np.uint64(32)) | np.uint64(1), np.uint64(0))
+    word = number.astype(np.uint64)
     for length, least in enumerate(COMMON, start=1):
         common = count >= least
         fits = row[: max(0, len(token) - length)] == row[length:]
@@ -79,16 +80,32 @@ def _ask_words(blocks: int):
     return run
 
 
-def _count_words(keys, total):
-    return [total], np.array([(total > 0).sum(), total.sum()], dtype=np.int64)
+def _number_words(blocks: int):
+    def find(keys, total):
+        """How often each word occurs, and its number, 0 if that is less than ``NEXT`` times.
+
+        The upper ``32 - COUNTER`` bits of a number are the word's frequency in
+        eighths of a power of two; the rest counts the words of that frequency.
+        """
+        common = np.flatnonzero(total >= NEXT)
+        size = np.round(8 * np.log2(total[common])).astype(np.uint32)
+        order = np.argsort(size, kind="stable")
+        size = size[order]
+        place = np.arange(len(size)) - np.searchsorted(size, size)
+        part = ((int(keys[0]) + 1) * blocks - 1) >> 64
+        number = np.zeros(len(keys), dtype=np.uint32)
+        number[common[order]] = (size << np.uint32(COUNTER)) | ((place * blocks + part) % (1 << COUNTER)).astype(np.uint32)
+        return [total, number], np.array([(total > 0).sum()], dtype=np.int64)
+
+    return find
 
 
 def _known(docs: pa.Table, answers: pa.Table):
     """Tokens, rows and corpus counts of a block, and the context keys with their places."""
     token, row = _tokens(docs.column("text"))
     _, place = np.unique(token, return_inverse=True)
-    count = read_answers(answers, [np.int64])[0][place]
-    found = list(_contexts(token, row, count))
+    count, number = (a[place] for a in read_answers(answers, [np.int64, np.uint32]))
+    found = list(_contexts(token, row, count, number))
     return token, row, count, found, np.concatenate([k for _, k in found])
 
 
@@ -96,20 +113,18 @@ def _ask_contexts(blocks: int):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return slices_by_range(-1, blocks, np.zeros(0, np.uint64))
-        _, row, count, found, keys = _known(docs, answers)
+        _, row, _, found, keys = _known(docs, answers)
         place = np.concatenate([p for p, _ in found])
-        unique, first, where = np.unique(keys, return_index=True, return_inverse=True)
+        unique, where = np.unique(keys, return_inverse=True)
         train = ~docs.column("held_out").to_numpy()[row[place]]
         times = np.bincount(where[train], minlength=len(unique)).astype(np.int32)
-        # The test needs the next word's frequency only roughly: eighths of a power of two.
-        size = np.round(8 * np.log2(np.maximum(count[place[first]], 1))).astype(np.uint16)
-        return slices_by_range(docs.column("block")[0].as_py(), blocks, unique, times, size)
+        return slices_by_range(docs.column("block")[0].as_py(), blocks, unique, times)
 
     return run
 
 
 def _find_states(words: int):
-    def find(keys, times, next_size):
+    def find(keys, times):
         """Own share of each next word, and the share left to overall frequency; (0, 0) where the context is no state."""
         context = keys & HIGH
         first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
@@ -118,7 +133,8 @@ def _find_states(words: int):
         n = np.add.reduceat(times, first)
         kept = np.where(named, np.maximum(times - DISCOUNT, 0), 0)
         total, left = np.repeat(np.maximum(n, 1), size), np.repeat(n - np.add.reduceat(kept, first), size)
-        overall = (1 - UNSEEN) * 2 ** (next_size / 8) / words
+        # The test needs the next word's frequency only roughly, as its number tells it.
+        overall = (1 - UNSEEN) * 2 ** (((keys & ~HIGH) >> np.uint64(COUNTER)) / 8) / words
         # Each occurrence predicted from the others, against its overall frequency.
         others = np.where(named, np.maximum(times - 1 - DISCOUNT, 0) / overall, 0) + left
         better = np.log(np.maximum(others, 1e-300) / np.maximum(total - 1, 1))
@@ -176,9 +192,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     place = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
     dealt = docs.select(place.alias("block"), F.col("doc_id").cast("long").alias("doc_id"), held.alias("held_out"), "text")
     by_block = dealt.groupBy("block")
-    counts = answer(by_block.applyInArrow(_ask_words(blocks), ASKED), [np.int32], _count_words)
+    counts = answer(by_block.applyInArrow(_ask_words(blocks), ASKED), [np.int32], _number_words(blocks))
     asked = by_block.cogroup(counts.groupBy("block")).applyInArrow(_ask_contexts(blocks), ASKED)
-    states = answer(asked, [np.int32, np.uint16], _find_states(max(words, 1)))
+    states = answer(asked, [np.int32], _find_states(max(words, 1)))
     answers = counts.withColumn("kind", F.lit(0)).unionByName(states.where("block >= 0").withColumn("kind", F.lit(1)))
     with scratch_tables() as scratch:
         scored = scratch.table(
