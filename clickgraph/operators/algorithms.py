@@ -7,10 +7,9 @@ one of two derived tables:
 * ``simple_undirected_edges``: each joined pair of different users in both
   directions (repeats and self-follows add nothing).
 
-Every round is a join of a static edge table with a per-user table plus one
-aggregation (map-side combined), materialized by ``Rounds`` with a
-checkpoint every few rounds. Vertex state never goes through the driver;
-only per-round counts do. Grouped choices (most frequent label, h-index) are
+Every round is a join of edges that stay in place (``PlacedEdges``) with a
+per-user table plus one aggregation (map-side combined), written by ``Rounds``.
+Vertex state never goes through the driver; only per-round counts do. Grouped choices (most frequent label, h-index) are
 made over pre-aggregated ``(user, value)`` rows, so a user with millions of
 neighbours contributes a handful of rows per task, not a list of neighbours.
 """
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .components import connected_components
 from .graph import follower_counts, simple_undirected_edges, vertices
-from .iterate import Rounds, sized_by_users
+from .iterate import PlacedEdges, Rounds, sized_by_edges
 
 
 def directed_pairs(edges: DataFrame) -> DataFrame:
@@ -54,13 +53,13 @@ def _min_fixpoint(pairs: DataFrame, start: DataFrame) -> DataFrame:
     ``start`` has ``user_id, value`` (null for no value yet). Only users whose
     value changed in the last round send messages. Returns ``user_id, value``.
     """
-    rounds = Rounds()
+    rounds, placed = Rounds(), PlacedEdges(pairs, "src", "dst")
     state, _ = rounds.materialize(
         start.withColumn("changed", F.col("value").isNotNull()), [F.count(F.lit(1))]
     )
     while True:
         active = state.where("changed").select(F.col("user_id").alias("src"), F.col("value").alias("cand"))
-        msgs = pairs.join(active, "src").select(
+        msgs = placed.meet(active).select(
             F.col("dst").alias("user_id"), "cand", F.lit(None).cast("string").alias("old")
         )
         mine = state.select("user_id", F.col("value").alias("cand"), F.col("value").alias("old"))
@@ -78,10 +77,11 @@ def _min_fixpoint(pairs: DataFrame, start: DataFrame) -> DataFrame:
         )
         state, row = rounds.materialize(nxt, [F.count(F.when(F.col("changed"), 1)).alias("changed")])
         if row["changed"] == 0:
+            placed.release()
             return rounds.finish(state.select("user_id", "value"))
 
 
-@sized_by_users
+@sized_by_edges
 def strongly_connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, component``: the smallest id among users that both reach and are
     reached by each user along follow direction.
@@ -94,12 +94,12 @@ def strongly_connected_components(edges: DataFrame, users: DataFrame | None = No
     no out-relation among the remaining ones are peeled off as their own
     components, which clears fringes cheaply.
     """
-    pairs = directed_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    live = cut_lineage(directed_pairs(edges))
     remaining = users if users is not None else cut_lineage(vertices(edges))
     pieces = []
     while True:
         live = cut_lineage(
-            pairs.join(remaining.select(F.col("user_id").alias("src")), "src").join(
+            live.join(remaining.select(F.col("user_id").alias("src")), "src").join(
                 remaining.select(F.col("user_id").alias("dst")), "dst"
             ).select("src", "dst")
         )
@@ -132,14 +132,13 @@ def strongly_connected_components(edges: DataFrame, users: DataFrame | None = No
         remaining = cut_lineage(core.join(comp, "user_id", "left_anti"))
         if remaining.isEmpty():
             break
-    pairs.unpersist()
     result = pieces[0]
     for piece in pieces[1:]:
         result = result.unionByName(piece)
     return result
 
 
-@sized_by_users
+@sized_by_edges
 def hop_distance_to(edges: DataFrame, target: str, users: DataFrame | None = None) -> DataFrame:
     """``user_id, hops``: fewest follow lines from each user to ``target``.
 
@@ -147,12 +146,8 @@ def hop_distance_to(edges: DataFrame, target: str, users: DataFrame | None = Non
     followers of the last frontier that have no distance yet.
     """
     spark = edges.sparkSession
-    pairs = (
-        edges.select(F.col("follower").alias("src"), F.col("followee").alias("dst"))
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    rounds = Rounds()
+    pairs = edges.select(F.col("follower").alias("src"), F.col("followee").alias("dst")).distinct()
+    rounds, placed = Rounds(), PlacedEdges(pairs, "dst", "src")
     visited = spark.createDataFrame([(target, 0)], "user_id string, hops int")
     visited, _ = rounds.materialize(visited, [F.count(F.lit(1))])
     frontier = visited
@@ -160,7 +155,7 @@ def hop_distance_to(edges: DataFrame, target: str, users: DataFrame | None = Non
     while True:
         k += 1
         nxt = (
-            pairs.join(frontier.select(F.col("user_id").alias("dst")), "dst")
+            placed.meet(frontier.select(F.col("user_id").alias("dst")))
             .select(F.col("src").alias("user_id"))
             .distinct()
             .join(visited.select("user_id"), "user_id", "left_anti")
@@ -172,14 +167,14 @@ def hop_distance_to(edges: DataFrame, target: str, users: DataFrame | None = Non
         # Read from the table just written, so that no round depends on an earlier one.
         frontier = visited.where(F.col("hops") == k)
     result = rounds.finish(visited)
-    pairs.unpersist()
+    placed.release()
     return result
 
 
 # ----------------------------------------------------------- communities
 
 
-@sized_by_users
+@sized_by_edges
 def label_propagation(edges: DataFrame, rounds_to_run: int = 5, users: DataFrame | None = None) -> DataFrame:
     """``user_id, label`` after synchronous label-propagation rounds.
 
@@ -188,15 +183,14 @@ def label_propagation(edges: DataFrame, rounds_to_run: int = 5, users: DataFrame
     labels are counted per ``(user, label)`` first, and the winner per user is
     a ``min_by`` aggregate, so no user's neighbour list is gathered in one place.
     """
-    und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    rounds = Rounds()
+    rounds, placed = Rounds(), PlacedEdges(simple_undirected_edges(edges), "src", "dst")
     users = users if users is not None else vertices(edges)
     labels, _ = rounds.materialize(
         users.select("user_id", F.col("user_id").alias("label")), [F.count(F.lit(1))]
     )
     for _ in range(rounds_to_run):
         counts = (
-            und.join(labels.select(F.col("user_id").alias("src"), "label"), "src")
+            placed.meet(labels.select(F.col("user_id").alias("src"), "label"))
             .groupBy(F.col("dst").alias("user_id"), "label")
             .agg(F.count(F.lit(1)).alias("votes"))
         )
@@ -208,11 +202,11 @@ def label_propagation(edges: DataFrame, rounds_to_run: int = 5, users: DataFrame
         )
         labels, _ = rounds.materialize(nxt, [F.count(F.lit(1))])
     result = rounds.finish(labels)
-    und.unpersist()
+    placed.release()
     return result
 
 
-@sized_by_users
+@sized_by_edges
 def core_numbers(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, core``: the k-core number of every user of the undirected simple graph.
 
@@ -225,8 +219,8 @@ def core_numbers(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     a running sum over each user's few distinct values, and one aggregation
     that takes the minimum with the user's own value.
     """
-    und = simple_undirected_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    deg = und.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
+    placed = PlacedEdges(simple_undirected_edges(edges), "src", "dst")
+    deg = placed.edges.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
     users = users if users is not None else vertices(edges)
     rounds = Rounds()
     core, _ = rounds.materialize(
@@ -234,7 +228,7 @@ def core_numbers(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
         [F.count(F.lit(1))],
     )
     while True:
-        sent = und.join(core.select(F.col("user_id").alias("src"), F.col("core").alias("c")), "src")
+        sent = placed.meet(core.select(F.col("user_id").alias("src"), F.col("core").alias("c")))
         hist = sent.groupBy(F.col("dst").alias("user_id"), "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("user_id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
         h = (
@@ -254,14 +248,14 @@ def core_numbers(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
         if row["changed"] == 0:
             break
     result = rounds.finish(core.select("user_id", "core"))
-    und.unpersist()
+    placed.release()
     return result
 
 
 # ---------------------------------------------------------------- scores
 
 
-@sized_by_users
+@sized_by_edges
 def hits(edges: DataFrame, rounds_to_run: int = 20, users: DataFrame | None = None) -> DataFrame:
     """``user_id, hub, authority`` after HITS rounds over distinct relations.
 
@@ -273,14 +267,15 @@ def hits(edges: DataFrame, rounds_to_run: int = 20, users: DataFrame | None = No
     The last authority vector is computed once more from the hub vector
     before it and scaled by its own length.
     """
-    pairs = directed_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = directed_pairs(edges)
+    from_hubs, to_hubs = PlacedEdges(pairs, "src", "dst"), PlacedEdges(pairs, "dst", "src")
     users = users if users is not None else vertices(edges)
     rounds = Rounds()
     square_sum = [F.coalesce(F.sum(F.col("score") * F.col("score")), F.lit(0.0)).alias("ss")]
 
     def authority_from(hub: DataFrame, scale: float) -> DataFrame:
         return (
-            pairs.join(hub.select(F.col("user_id").alias("src"), "score"), "src")
+            from_hubs.meet(hub.select(F.col("user_id").alias("src"), "score"))
             .groupBy(F.col("dst").alias("user_id"))
             .agg((F.sum("score") * F.lit(scale)).alias("score"))
         )
@@ -295,7 +290,7 @@ def hits(edges: DataFrame, rounds_to_run: int = 20, users: DataFrame | None = No
         before_last, before_last_scale = hub, hub_scale
         auth = authority_from(hub, hub_scale)
         new_hub = (
-            pairs.join(auth.select(F.col("user_id").alias("dst"), "score"), "dst")
+            to_hubs.meet(auth.select(F.col("user_id").alias("dst"), "score"))
             .groupBy(F.col("src").alias("user_id"))
             .agg(F.sum("score").alias("score"))
         )
@@ -313,7 +308,8 @@ def hits(edges: DataFrame, rounds_to_run: int = 20, users: DataFrame | None = No
         )
     )
     result = rounds.finish(out)
-    pairs.unpersist()
+    from_hubs.release()
+    to_hubs.release()
     return result
 
 
@@ -348,7 +344,7 @@ def triangle_stats(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("triangles")
     )
     wedges = deg.agg(
-        F.coalesce(F.sum((F.col("d") * (F.col("d") - 1) / 2).cast("bigint")), F.lit(0)).cast("bigint").alias("wedges")
+        F.coalesce(F.sum(F.expr("d * (d - 1) div 2")), F.lit(0)).cast("bigint").alias("wedges")
     )
     t = triangles.first()["triangles"]
     w = wedges.first()["wedges"]
@@ -370,12 +366,13 @@ def top_followed_overlap(edges: DataFrame, k: int = 20) -> DataFrame:
     """
     counts = follower_counts(edges)
     top = counts.orderBy(F.desc("count"), F.asc("followee")).limit(k).select(F.col("followee").alias("user_id"))
-    top = top.persist()
-    into_top = (
+    top = cut_lineage(top, "top")
+    into_top = cut_lineage(
         edges.join(F.broadcast(top.select(F.col("user_id").alias("followee"))), "followee", "left_semi")
         .select("follower", "followee")
-        .distinct()
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        .distinct(),
+        "into-top",
+    )
     sizes = into_top.groupBy(F.col("followee").alias("user_id")).agg(F.count(F.lit(1)).alias("size"))
     per_follower = into_top.groupBy("follower").agg(F.array_sort(F.collect_list("followee")).alias("f"))
     common = (
@@ -416,7 +413,7 @@ def follow_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
     """
     from .topk import top_k_per_group
 
-    pairs = directed_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = cut_lineage(directed_pairs(edges), "pairs")
     first = pairs.select(F.col("src").alias("user_id"), F.col("dst").alias("x"))
     second = pairs.select(F.col("src").alias("x"), F.col("dst").alias("candidate"))
     scores = (

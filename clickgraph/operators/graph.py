@@ -196,7 +196,7 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
             )
         ).alias("x")
     ).select("x.*")
-    lists = entries.groupBy("user_id").agg(F.array_sort(F.collect_list("f")).alias("followees"))
+    lists = entries.groupBy("user_id").agg(F.sort_array(F.collect_list("f")).alias("followees"))
     return lists.select("user_id", "followees", F.size("followees").cast("bigint").alias("out_degree"))
 
 

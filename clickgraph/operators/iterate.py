@@ -13,6 +13,9 @@ from a scan of that table. So:
 
 Each table is removed once the round after next no longer needs it; the last
 one stays, since the result reads it.
+
+``PlacedEdges`` keeps the edges where the per-user values meet them, so that a
+round moves the values only.
 """
 
 from __future__ import annotations
@@ -22,14 +25,15 @@ import math
 import uuid
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import Scratch, checkpoint_dir, cut_lineage
 
-# Target size of one shuffle partition of a per-user table.
+# Target size of one shuffle partition of edges.
 PARTITION_BYTES = 128 * 1024 * 1024
-# Rough serialized size of a per-user row beyond its id text.
+# Rough serialized size of an edge row beyond its id texts.
 ROW_OVERHEAD_BYTES = 48
 
 
@@ -100,28 +104,57 @@ def partitions_for(spark, rows: int, bytes_per_row: int) -> int:
     return max(cores, math.ceil(rows * bytes_per_row / PARTITION_BYTES))
 
 
-def sized_by_users(fn):
-    """Size the shuffles of an iterative graph job by its per-user tables.
+class PlacedEdges:
+    """Edges that stay where the values of their users in column ``at`` meet them.
+
+    The edges are dealt out by ``at`` once and cached, so a round moves only
+    the per-user values. A user with more edges than a quarter of an even
+    partition is split over several places by the ``other`` column, and its
+    value goes to each; at most four such users exist per partition.
+    """
 
-    Each round of these jobs moves tables with one row per user, so the
-    number of shuffle partitions should follow the user count, not a
-    session-wide default tuned for other work: too few and a partition
-    spills, too many and every round pays for empty tasks. The distinct
-    users are written once and counted first, and handed to the decorated
-    function as ``users``; its first argument is the edge DataFrame
-    (``follower, followee``).
+    def __init__(self, edges: DataFrame, at: str, other: str):
+        self.at, self.scratch = at, Scratch()
+        parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        table = self.scratch.table(edges, "edges")
+        most = table.count() // (4 * parts) + 1
+        counts = table.groupBy(F.col(at).alias("_user")).agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > most)
+        self.split = self.scratch.table(counts.select("_user", F.ceil(F.col("_lines") / most).cast("int").alias("_places")), "split-users")
+        place = F.pmod(F.xxhash64(other), F.coalesce("_places", F.lit(1))).cast("int")
+        placed = table.join(self.split, table[at] == F.col("_user"), "left").select(*table.columns, place.alias("_place"))
+        self.edges = placed.repartition(parts, at, "_place").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def meet(self, values: DataFrame) -> DataFrame:
+        """The edges joined with ``values`` on the column ``at``."""
+        places = F.sequence(F.lit(0), F.coalesce("_places", F.lit(1)) - 1)
+        spread = values.join(self.split, values[self.at] == F.col("_user"), "left").select(*values.columns, F.explode(places).alias("_place"))
+        return self.edges.join(spread, [self.at, "_place"]).drop("_place")
+
+    def release(self) -> None:
+        """Drop the cached edges and the tables behind them."""
+        self.edges.unpersist()
+        self.scratch.clear()
+
+
+def sized_by_edges(fn):
+    """Size the shuffles of an iterative graph job by its edges.
+
+    The largest table such a job moves holds its edges, so their bytes set the
+    number of shuffle partitions, not a session-wide default tuned for other
+    work. The distinct users are written once, with the edges measured on the
+    way, and handed to the decorated function as ``users``; its first argument
+    is the edge DataFrame (``follower, followee``).
     """
 
     @functools.wraps(fn)
     def wrapper(edges: DataFrame, *args, **kwargs):
-        from ..session import cut_lineage
-
         spark = edges.sparkSession
-        ids = edges.select(F.explode(F.array("follower", "followee")).alias("user_id")).distinct()
-        users = cut_lineage(ids, "users")
-        stats = users.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("user_id")).alias("w")).first()
-        rows, width = int(stats["n"] or 0), int(stats["w"] or 0)
-        with shuffle_partitions(spark, partitions_for(spark, rows, width + ROW_OVERHEAD_BYTES)):
+        seen = Observation(f"edges-{uuid.uuid4().hex}")
+        width = F.max(F.octet_length("follower") + F.octet_length("followee"))
+        measured = edges.observe(seen, F.count(F.lit(1)).alias("n"), width.alias("w"))
+        users = cut_lineage(measured.select(F.explode(F.array("follower", "followee")).alias("user_id")).distinct(), "users")
+        rows, row_bytes = int(seen.get["n"] or 0), int(seen.get["w"] or 0) + ROW_OVERHEAD_BYTES
+        with shuffle_partitions(spark, partitions_for(spark, rows, row_bytes)):
             return fn(edges, *args, users=users, **kwargs)
 
     return wrapper

@@ -144,6 +144,20 @@ def clean_records(lines: DataFrame, strict: bool = False, **rules) -> DataFrame:
     )
 
 
+def judged_lines(lines: DataFrame, **rules) -> DataFrame:
+    """Every line once, decoded once: its record if it is clean, else the undecoded line and the ``reason``."""
+    clean = F.col("reason").isNull()
+    return classify_lines(lines, **rules).select(
+        "file_name",
+        "log_date",
+        F.when(clean, field(0)).alias("domain"),
+        F.when(clean, field(1)).alias("title"),
+        F.when(clean, field(2).try_cast("bigint")).alias("views"),
+        F.when(~clean, F.col("line")).alias("line"),
+        "reason",
+    )
+
+
 def rejected_lines(lines: DataFrame, **rules) -> DataFrame:
     """Every line the cleaning drops, undecoded, with the first rule it fails."""
     return (

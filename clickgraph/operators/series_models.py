@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import WINDOW_DAYS, WINDOW_START
+from ..session import cut_lineage
 from .pageviews import hour_of_day
 
 # ------------------------------------------------------- automated traffic
@@ -47,11 +48,11 @@ def automated_traffic(
     hourly = records.select(
         "title", "log_date", hour_of_day(F.col("file_name")).alias("hour"), "views"
     )
-    per_slot = hourly.groupBy("title", "log_date", "hour").agg(F.sum("views").alias("v")).cache()
+    per_slot = cut_lineage(hourly.groupBy("title", "log_date", "hour").agg(F.sum("views").alias("v")), "slots")
     per_hour = per_slot.groupBy("title", "hour").agg(F.sum("v").alias("v"))
     # The site rhythm counts title-hours seen per hour of day, so one title's
     # huge spike cannot bend it the way a sum of views would.
-    site = per_slot.groupBy("hour").agg(F.count(F.lit(1)).cast("double").alias("p")).cache()
+    site = cut_lineage(per_slot.groupBy("hour").agg(F.count(F.lit(1)).cast("double").alias("p")), "site-hours")
     # The site profile has at most 24 rows; its norm is a scalar.
     site_norm = float(site.agg(F.sqrt(F.sum(F.col("p") * F.col("p")))).first()[0] or 0.0)
     profile = (
@@ -149,11 +150,12 @@ def series_shape_clusters(series: DataFrame, k: int = 4, seed: int = 7, max_iter
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    shaped = series.where(F.col("total_views") > 0).select(
+    shapes = series.where(F.col("total_views") > 0).select(
         "title",
         "total_views",
         array_to_vector(F.transform("daily_views", lambda v: v / F.col("total_views"))).alias("features"),
-    ).cache()
+    )
+    shaped = cut_lineage(shapes, "shapes")
     n = shaped.count()
     if n == 0:
         return series.sparkSession.createDataFrame([], "title string, cluster int, total_views bigint")

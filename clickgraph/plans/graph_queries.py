@@ -131,9 +131,10 @@ def top_pagerank_users(spark: SparkSession, folder: str, k: int = 100) -> DataFr
     ranks = PR.pagerank(edges, mode="report")
     order = [F.desc("rank"), F.asc("user_id")]
     best = ranks.orderBy(*order).limit(k)
-    counts = G.follower_counts(edges).select(F.col("followee").alias("user_id"), "count")
-    # At most k rows: broadcasting them keeps the follower counts from shuffling twice.
-    joined = counts.join(F.broadcast(best), "user_id", "right")
+    # At most k rows: broadcasting them leaves only the edges into those users to count.
+    into_best = edges.join(F.broadcast(best), F.col("followee") == F.col("user_id"), "left_semi")
+    counts = G.follower_counts(into_best).select(F.col("followee").alias("user_id"), "count")
+    joined = best.join(counts, "user_id", "left")
     return joined.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "user_id",

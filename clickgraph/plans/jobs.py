@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..operators import graph as G
 from ..operators import pageviews as pv
 from ..operators import pagerank as PR
+from ..functions.rules import ENGLISH_DOMAINS, WINDOW_DAYS, WINDOW_START
 from ..operators.edges import edge_line_flaws, parse_edges
+from ..session import scratch_tables
 from ..sources.readers import read_edge_files, read_edge_table, read_pageview_files, read_pageview_table
 from ..sources.sinks import write_parquet, write_text_lines
 
@@ -42,32 +44,52 @@ def build_pageview_records(
     records_path: str,
     rejects_path: str | None = None,
     input_format: str = "text",
+    start: str = WINDOW_START,
+    days: int = WINDOW_DAYS,
+    domains=ENGLISH_DOMAINS,
 ) -> DataFrame:
-    """Clean raw hourly lines into a Parquet table of English article views.
+    """Clean raw hourly lines into a Parquet table of article views of ``domains``.
 
     Rejected lines, with the first rule each fails, go to ``rejects_path``
-    (the quarantine table) when it is given.
+    (the quarantine table) when it is given. Both come from one pass that
+    reads and decodes every line once.
     """
     lines = _pageview_input(spark, input_path, input_format)
-    write_parquet(pv.clean_records(lines), records_path)
+    rules = {"start": start, "days": days, "domains": domains}
     if rejects_path:
-        write_parquet(pv.rejected_lines(lines), rejects_path)
+        with scratch_tables() as scratch:
+            judged = scratch.table(pv.judged_lines(lines, **rules), "judged-lines")
+            clean = judged.where("reason is null").select("file_name", "log_date", "domain", "title", "views")
+            write_parquet(clean, records_path)
+            write_parquet(judged.where("reason is not null").select("file_name", "line", "reason"), rejects_path)
+    else:
+        write_parquet(pv.clean_records(lines, **rules), records_path)
     return spark.read.parquet(records_path)
 
 
 def pageview_report_job(
-    spark: SparkSession, input_path: str, output_path: str, input_format: str = "text", strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    input_format: str = "text",
+    strict: bool = False,
+    start: str = WINDOW_START,
+    days: int = WINDOW_DAYS,
+    threshold: int = pv.POPULAR_THRESHOLD,
+    domains=ENGLISH_DOMAINS,
 ) -> DataFrame:
-    """The whole log job: clean, build 30-day series, keep titles over 100,000
-    views, and write ``total<TAB>title<TAB>day0..day29`` text lines.
+    """The whole log job: clean, build the series of ``days`` days from
+    ``start``, keep titles with more than ``threshold`` views, and write
+    ``total<TAB>title<TAB>views of each day`` text lines.
 
     With ``strict`` the job fails on a kept line whose views are not an
     integer, rather than leaving that line out.
     """
     lines = _pageview_input(spark, input_path, input_format)
-    report = pv.popular_series(pv.daily_view_series(pv.clean_records(lines, strict=strict)))
+    records = pv.clean_records(lines, strict=strict, start=start, days=days, domains=domains)
+    report = pv.popular_series(pv.daily_view_series(records, start, days), threshold)
     write_text_lines(pv.format_pageview_report(report), output_path)
-    return pv.parse_pageview_report(spark.read.text(output_path)).select("total_views", "title", "daily_views")
+    return pv.parse_pageview_report(spark.read.text(output_path, lineSep="\n")).select("total_views", "title", "daily_views")
 
 
 def build_edge_table(
@@ -103,16 +125,29 @@ def top_followed_job(
     if text_path:
         write_text_lines(G.format_follower_report(top), text_path)
         parts = F.split(F.col("value"), "\t", -1)
-        top = spark.read.text(text_path).select(
+        top = spark.read.text(text_path, lineSep="\n").select(
             F.get(parts, 0).alias("followee"), F.get(parts, 1).cast("bigint").alias("count")
         )
     return top
 
 
 def pagerank_report_job(
-    spark: SparkSession, input_path: str, output_path: str, input_format: str = "text"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    input_format: str = "text",
+    rounds: int = PR.ITERATIONS,
+    damping: float = PR.DAMPING,
 ) -> DataFrame:
-    """Ten rounds of the job's PageRank, written as ``user<TAB>rank`` text lines."""
-    ranks = PR.pagerank(parse_edges(_edge_input(spark, input_path, input_format)), mode="report")
+    """``rounds`` rounds of the job's PageRank, written as ``user<TAB>rank`` text lines."""
+    ranks = PR.pagerank(parse_edges(_edge_input(spark, input_path, input_format)), rounds, damping, mode="report")
     write_text_lines(PR.format_rank_report(ranks), output_path)
-    return PR.parse_rank_report(spark.read.text(output_path))
+    return PR.parse_rank_report(spark.read.text(output_path, lineSep="\n"))
+
+
+def graph_size_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "text") -> DataFrame:
+    """The numbers of users and of distinct relations, written as one line ``users<TAB>relations``."""
+    size = G.graph_size(parse_edges(_edge_input(spark, input_path, input_format)))
+    write_text_lines(size.select(F.concat_ws("\t", "num_vertices", "num_edges").alias("value")), output_path)
+    parts = F.split("value", "\t")
+    return spark.read.text(output_path).select(parts[0].cast("bigint").alias("num_vertices"), parts[1].cast("bigint").alias("num_edges"))

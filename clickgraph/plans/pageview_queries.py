@@ -2,12 +2,13 @@
 tables (``pageview_lines.parquet``, ``hourly_files.parquet``) and returns a
 lazy DataFrame; nothing is collected except, where noted, a single scalar.
 
-The window, domains and title rules default to the report's; every function
-passes its keyword arguments through to the cleaning step.
+The window, domains and title rules are the report's; ``jobs`` has the report
+for other months, domains and thresholds.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from ..functions.text import split_fields
 from ..operators import pageviews as pv
 from ..operators import series_models as SM
 from ..operators.topk import top_k, top_k_per_group
+from ..session import cut_lineage
 from ..sources.readers import read_hourly_files, read_pageview_table, table_path
 
 
@@ -341,18 +343,31 @@ def approx_daily_view_quantiles(
     )
 
 
-def approx_heavy_hitter_titles(
-    spark: SparkSession, folder: str, share: float = 0.001
-) -> DataFrame:
-    """Titles holding at least ``share`` of all clean views.
+def approx_heavy_hitter_titles(spark: SparkSession, folder: str, share: float = 0.001, tracked: int = 10_000) -> DataFrame:
+    """Titles holding about ``share`` of all clean views or more, in one pass of bounded memory.
 
-    Per-title sums are exact (map-side combined, so each task holds one
-    partial row per title it saw); the only value brought to the driver is
-    the grand total that sets the cutoff.
+    Each task keeps at most ``tracked`` titles: when there are more, the views of
+    the first one too many are taken off all (Misra and Gries), so an estimate
+    is at most ``1 / tracked`` of all views too low and never too high. Titles
+    whose true share may reach ``share`` are returned.
     """
-    totals = _records(spark, folder).groupBy("title").agg(F.sum("views").alias("views")).cache()
-    grand = totals.agg(F.sum("views")).first()[0] or 0
-    return totals.where(F.col("views") >= F.lit(share * grand))
+
+    def count(frames):
+        held, total = pd.Series(dtype="int64"), 0
+        for frame in frames:
+            total += int(frame["views"].sum())
+            held = pd.concat([held, frame.groupby("title")["views"].sum()]).groupby(level=0).sum()
+            if len(held) > tracked:
+                least = held.nlargest(tracked + 1).iloc[-1]
+                held = held[held > least] - least
+        # The row without a title carries the task's views.
+        yield pd.DataFrame({"title": [None, *held.index], "views": [total, *held]})
+
+    counts = _records(spark, folder).select("title", "views").mapInPandas(count, "title string, views bigint")
+    sums = cut_lineage(counts.groupBy("title").agg(F.sum("views").alias("views")), "title-counts")
+    total = sums.where("title is null").select("views").first()
+    least = (share - 1 / tracked) * (total["views"] if total else 0)
+    return sums.where(F.col("title").isNotNull() & (F.col("views") >= least))
 
 
 # ------------------------------------------------------------- dump listings
@@ -363,11 +378,9 @@ def missing_hourly_files(
 ) -> DataFrame:
     """Hours of the window with no file (missing) or several files (duplicate)."""
     files = read_hourly_files(spark, table_path(folder, "hourly_files"))
-    hours = spark.range(days * 24).select(
-        (F.lit(start).cast("timestamp") + F.make_dt_interval(hours=F.col("id").cast("int"))).alias(
-            "hour_start"
-        )
-    )
+    # Built from the epoch, so that the hours are UTC in any session time zone.
+    first_day = F.unix_date(F.lit(start).cast("date")).cast("bigint")
+    hours = spark.range(days * 24).select(F.timestamp_seconds(first_day * 86400 + F.col("id") * 3600).alias("hour_start"))
     counts = files.groupBy("hour_start").agg(F.count(F.lit(1)).alias("files"))
     joined = hours.join(counts, "hour_start", "left").select(
         "hour_start", F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files")
@@ -389,13 +402,9 @@ def late_file_arrivals(spark: SparkSession, folder: str, max_delay_hours: float
     late = files.select("file_name", "hour_start", "arrived_at", delay.alias("delay_hours")).where(
         F.col("delay_hours") > max_delay_hours
     )
-    # The listing has one row per delivered file (hours, not data volume), so the
-    # late files are a bounded set: broadcast it and count only their lines.
-    late = late.cache()
-    late_names = F.broadcast(late.select("file_name"))
     counts = (
         _lines(spark, folder)
-        .join(late_names, "file_name", "left_semi")
+        .join(late.select("file_name"), "file_name", "left_semi")
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -420,18 +429,21 @@ def hourly_top_titles(
     ``hour_start``) and title, and the best ``k`` per hour are ranked 1 to k,
     ties by title.
 
-    The running maximum runs over the dump listing, one row per delivered
-    file, in a single ordered window; the late-file verdicts are then a
-    bounded list that is broadcast to the line scan.
+    The newest hour so far is the maximum over the earlier days, a window over
+    one row per day, and over the earlier files of the same day.
     """
     files = read_hourly_files(spark, table_path(folder, "hourly_files"))
-    earlier = Window.orderBy(F.unix_micros("arrived_at")).rangeBetween(Window.unboundedPreceding, -1)
-    prior_max = F.max("hour_start").over(earlier)
+    day = F.floor(F.unix_micros("arrived_at") / 86_400_000_000)
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = files.groupBy(day.alias("day")).agg(F.max("hour_start").alias("newest"))
+    files = files.withColumn("day", day).join(days.select("day", F.max("newest").over(before).alias("before_day")), "day")
+    earlier = Window.partitionBy("day").orderBy(F.unix_micros("arrived_at")).rangeBetween(Window.unboundedPreceding, -1)
+    prior_max = F.greatest("before_day", F.max("hour_start").over(earlier))
     limit = F.col("hour_start") + F.make_dt_interval(hours=F.lit(watermark_hours))
     on_time = files.select(
         "file_name", "hour_start", F.coalesce(prior_max > limit, F.lit(False)).alias("late")
     ).where(~F.col("late"))
-    recs = _records(spark, folder).join(F.broadcast(on_time.select("file_name", "hour_start")), "file_name")
+    recs = _records(spark, folder).join(on_time.select("file_name", "hour_start"), "file_name")
     per_hour = recs.groupBy("hour_start", "title").agg(F.sum("views").alias("views"))
     return top_k_per_group(per_hour, ["hour_start"], k, [F.desc("views"), F.asc("title")]).select(
         "hour_start", "position", "title", "views"

@@ -1,4 +1,4 @@
-"""Session helpers: scratch tables on the cluster's shared storage, and size-checked broadcasts."""
+"""Session helpers: scratch tables on the cluster's shared storage."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -33,12 +32,22 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path on the shared storage that does not exist yet."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/clickgraph-{name}-{uuid.uuid4().hex}"
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, which this run wrote, when the session's JVM ends."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.deleteOnExit(hadoop_path)
+
+
 def _write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/clickgraph-{name}-{uuid.uuid4().hex}"
+    path = new_path(spark, name)
     df.write.parquet(path)
-    fs, hadoop_path = _file_system(spark, path)
-    fs.deleteOnExit(hadoop_path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
@@ -89,23 +98,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
-
-
-def broadcast_limit_bytes(spark: SparkSession) -> int:
-    """Largest table this library broadcasts: the session's auto-broadcast threshold."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    text = str(raw).strip().lower()
-    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
-def maybe_broadcast(df: DataFrame, rows: int, bytes_per_row: int) -> DataFrame:
-    """Broadcast ``df`` only when its known row count times a per-row bound fits
-    the broadcast limit; otherwise leave it to a shuffle join."""
-    limit = broadcast_limit_bytes(df.sparkSession)
-    if limit > 0 and rows * bytes_per_row <= limit:
-        return F.broadcast(df)
-    return df

@@ -102,10 +102,10 @@ def read_latest(spark: SparkSession, output_path: str, keys: list[str]) -> DataF
 
 
 def hour_from_file_name(path):
-    """The hour a dump file covers, from its name (``...-yyyyMMdd-HHmmss``)."""
+    """The hour a dump file covers, from its name (``...-yyyyMMdd-HHmmss``, in UTC)."""
     date = F.substring_index(F.substring_index(path, "-", -2), "-", 1)
     hms = F.substring(F.substring_index(path, "-", -1), 1, 6)
-    return F.try_to_timestamp(F.concat(date, hms), F.lit("yyyyMMddHHmmss"))
+    return F.try_to_timestamp(F.concat(date, hms, F.lit("+0000")), F.lit("yyyyMMddHHmmssZ"))
 
 
 def run_hourly_title_views(
