@@ -72,8 +72,7 @@ def resampled_quality(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from labels outside the held-out fifth."""
     docs = _read(spark, folder, "documents", "doc_id", "text").withColumn("held_out", fold(F.col("doc_id"), 5).eqNullSafe(F.lit(0)))
-    labels = _read(spark, folder, "labels", "doc_id", "toxic").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    model = fit_toxicity(docs.where("not held_out"), _read(spark, folder, "labels", "doc_id", "toxic"))
     scores = score_toxicity(docs, model, "doc_id", "held_out")
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

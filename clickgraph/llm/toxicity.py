@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .words import LOWER, SEPARATOR, mix, slices, text_bytes
 
 NGRAMS = (4, 5, 6)
@@ -93,14 +94,32 @@ def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int
     return weights[:-1], float(weights[-1])
 
 
-def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Buckets, weights and intercept from ``labelled (doc_id, text, toxic)``; labels other than 0 and 1 are left out.
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """``text, toxic`` of at most ``most`` documents of each label: a fixed random sample.
+
+    The sample is drawn among ids, so no other text leaves its place. Labels
+    other than 0 and 1 are left out, an id with both counts as toxic, and a
+    repeated id gives one text.
+    """
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = cut_lineage(known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id")), "labelled")
+    parts = []
+    for k in (0, 1):
+        own = known.where(F.col("toxic") == k)
+        # Only about twice as many ids as needed are sorted.
+        share = 2 * most / max(1, own.count())
+        near = own.where(F.shiftrightunsigned("draw", 1) / float(1 << 63) <= share)
+        parts.append(near.orderBy("draw", "doc_id").limit(most))
+    chosen = parts[0].unionByName(parts[1])
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return texts.coalesce(1).sortWithinPartitions("doc_id").select("text", "toxic")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Buckets, weights and intercept, from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     With only one label present, every text gets the share of that label.
     """
-    # The first texts of each label in hash order: a fixed random sample.
-    draw = F.xxhash64("doc_id", "text")
-    parts = [labelled.where(F.col("toxic") == k).select("text", F.col("toxic").cast("int").alias("toxic"), draw.alias("draw")).orderBy("draw").limit(MOST_LABELLED) for k in (0, 1)]
 
     def fit(batches):
         texts, toxic = [], []
@@ -119,8 +138,7 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
             ["buckets", "weights", "intercept"],
         )
 
-    sample = parts[0].unionByName(parts[1]).select("text", "toxic").coalesce(1)
-    row = sample.mapInArrow(fit, "buckets array<long>, weights array<double>, intercept double").first()
+    row = labelled_sample(docs, labels).mapInArrow(fit, "buckets array<long>, weights array<double>, intercept double").first()
     if row is None:
         return np.zeros(0, dtype=np.int64), np.zeros(0), 0.0
     return np.array(row.buckets, dtype=np.int64), np.array(row.weights), row.intercept
