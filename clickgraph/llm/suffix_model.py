@@ -125,7 +125,10 @@ def _ask_contexts(blocks: int):
 
 def _find_states(words: int):
     def find(keys, times):
-        """Own share of each next word, and the share left to overall frequency; (0, 0) where the context is no state."""
+        """Discounted count of each next word, count left to overall frequency, and count of the context; 0 where it is no state.
+
+        Counts have few significant bits, so they take half the space that shares would.
+        """
         context = keys & HIGH
         first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
         size = np.diff(np.append(first, len(keys)))
@@ -140,7 +143,7 @@ def _find_states(words: int):
         better = np.log(np.maximum(others, 1e-300) / np.maximum(total - 1, 1))
         gain = np.add.reduceat(np.where(times > 0, times * better, 0.0), first)
         state = np.repeat((gain > 0) & (n > 1), size)
-        return [np.where(state, x / total, 0).astype(np.float32) for x in (kept, left)], np.zeros(1)
+        return [np.where(state, x, 0).astype(np.float32) for x in (kept, left, total)], np.zeros(1)
 
     return find
 
@@ -153,14 +156,15 @@ def _score(words: int):
             return pa.table({"doc_id": pa.array([None], pa.int64()), "held_out": [False], "n_tokens": [0], "n_known": [0], "types": [types], "counted": [0.0], "score": [0.0]})
         kind = answers.column("kind").to_numpy()
         _, row, count, found, keys = _known(docs, answers.filter(pa.array(kind == 0)))
-        own, rest = read_answers(answers.filter(pa.array(kind == 1)), [np.float32, np.float32])
+        own, rest, total = read_answers(answers.filter(pa.array(kind == 1)), [np.float32, np.float32, np.float32])
         _, where = np.unique(keys, return_inverse=True)
         overall = np.where(count > 0, (1 - UNSEEN) * count / max(words, 1), UNSEEN)
         chance, begin = overall.copy(), 0
         for place, part in found:  # longer contexts come later and take over
             at = where[begin : begin + len(part)]
-            state = rest[at] > 0
-            chance[place[state]] = own[at][state] + rest[at][state] * overall[place[state]]
+            state = total[at] > 0
+            at, place = at[state], place[state]
+            chance[place] = (own[at] + rest[at] * overall[place]) / total[at]
             begin += len(part)
         n = docs.num_rows
         return pa.table(
