@@ -43,6 +43,12 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     fs.deleteOnExit(hadoop_path)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, which this run wrote, now."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def _write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = new_path(spark, name)
@@ -76,8 +82,7 @@ class Scratch:
 
     def clear(self) -> None:
         for spark, path in self.paths:
-            fs, hadoop_path = _file_system(spark, path)
-            fs.delete(hadoop_path, True)
+            delete_path(spark, path)
         self.paths = []
 
 

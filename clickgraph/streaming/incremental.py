@@ -3,15 +3,17 @@ time, and resume after a stop without merging any file twice.
 
 The stored table lives under one folder:
 
-* ``snapshots/v=N``: the table after batch N (Parquet);
-* ``done/v=N``: the names of the files merged in batch N (Parquet).
-
-Batch N writes its snapshot first and its file list second. The newest
-version with both parts is the committed one; a snapshot without its file
-list (a stop in between) is ignored and rewritten on restart. Each batch
-merges its own aggregate with the committed snapshot by key in one
-aggregation. Files are taken in the order given (for dump files, arrival
-order) and only files not yet listed in ``done`` are read.
+* ``batches/v=N``: the aggregate of batch N alone (Parquet);
+* ``merged/v=N``: batches 1 to N as one table, in place of every
+  ``MERGE_EVERY``-th batch;
+* ``done/v=N``: the names of the files of batch N (Parquet).
+
+A batch reads only its own files and writes its aggregate first and its file
+list second. The newest version with both parts is the committed one; an
+aggregate without its file list (a stop in between) is ignored and rewritten
+on restart. Reading the table adds the few batches since the last merge to it
+in one aggregation. Files are taken in the order given (for dump files,
+arrival order) and only files not yet listed in ``done`` are read.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 from ..operators import graph as G
 from ..operators import pageviews as pv
 from ..operators.edges import parse_edges
+from ..session import delete_path
+
+MERGE_EVERY = 16
 
 
 def _committed_version(spark: SparkSession, root: str) -> int:
@@ -57,15 +62,27 @@ class IncrementalTable:
         self.aggregate = aggregate
         self.merge = merge
         self.schema = schema
+        self._written: set[str] = set()
 
     def version(self) -> int:
         return _committed_version(self.spark, self.root)
 
+    def _path(self, version: int) -> str:
+        return f"{self.root}/{'batches' if version % MERGE_EVERY else 'merged'}/v={version}"
+
+    def _pieces(self, version: int) -> list[str]:
+        """The folders that together hold the table of ``version``."""
+        merged = version - version % MERGE_EVERY
+        return [self._path(v) for v in range(max(merged, 1), version + 1)]
+
     def table(self) -> DataFrame:
+        """The committed table; read it before merging further batches, which may replace its files."""
         v = self.version()
         if v == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.root}/snapshots/v={v}")
+        pieces = self._pieces(v)
+        rows = self.spark.read.schema(self.schema).parquet(*pieces)
+        return self.merge(rows) if len(pieces) > 1 else rows
 
     def done_files(self) -> DataFrame:
         v = self.version()
@@ -80,11 +97,18 @@ class IncrementalTable:
         if not todo:
             return
         v = self.version() + 1
+        rows = self.aggregate(lines.where(F.col(file_column).isin(todo)))
+        if v % MERGE_EVERY == 0:
+            rows = self.merge(self.table().unionByName(rows))
+        rows.write.mode("overwrite").parquet(self._path(v))
+        self._written.add(self._path(v))
         names = self.spark.createDataFrame([(f,) for f in todo], "file string")
-        batch_lines = lines.join(F.broadcast(names.withColumnRenamed("file", file_column)), file_column, "left_semi")
-        merged = self.merge(self.table().unionByName(self.aggregate(batch_lines)))
-        merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/v={v}")
         names.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/done/v={v}")
+        if v % MERGE_EVERY == 0:
+            # Pieces that an earlier run wrote stay.
+            for path in self._written.intersection(self._pieces(v - 1)):
+                delete_path(self.spark, path)
+                self._written.remove(path)
 
     def run(self, lines: DataFrame, ordered_files: list[str], file_column: str, batch_files: int) -> DataFrame:
         """Merge all ``ordered_files`` in batches of ``batch_files``; returns the table."""

@@ -2,6 +2,7 @@
 several micro-batches and after a stop and restart."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -68,7 +69,8 @@ def test_stream_resumes_without_recounting(spark, tables):
     )
 
 
-def test_incremental_edge_table_resumes(spark, tables):
+def test_incremental_edge_table_resumes(spark, tables, monkeypatch):
+    monkeypatch.setattr(I, "MERGE_EVERY", 3)
     folder = tables["sf0.01"]
     lines = read_edge_table(spark, f"{folder}/follow_edges.parquet")
     # Made-up export parts: split the lines over five part files by hash.
@@ -78,9 +80,9 @@ def test_incremental_edge_table_resumes(spark, tables):
     first = I.edge_table(spark, root)
     first.run(parts, files[:2], "src_file", 1)
     assert first.version() == 2
-    # A stop after writing a snapshot but before recording its files: the
+    # A stop after writing a merged table but before recording its files: the
     # half-done batch is ignored and redone.
-    I.edge_table_merge(first.table()).write.parquet(f"{root}/snapshots/v=3")
+    I.edge_table_merge(first.table()).write.parquet(f"{root}/merged/v=3")
     again = I.edge_table(spark, root)
     result = again.run(parts, files, "src_file", 2)
     assert again.version() == 4
@@ -89,6 +91,15 @@ def test_incremental_edge_table_resumes(spark, tables):
     assert again.run(parts, files, "src_file", 2).count() == result.count() and again.version() == 4
 
 
+def test_merged_batches_are_removed(spark, monkeypatch):
+    monkeypatch.setattr(I, "MERGE_EVERY", 2)
+    lines = spark.createDataFrame([(f"{i}\t{i % 2}", f"part-{i}") for i in range(5)], "line string, src_file string")
+    root = tempfile.mkdtemp(prefix="clickgraph-merge-")
+    result = I.edge_table(spark, root).run(lines, [f"part-{i}" for i in range(5)], "src_file", 1)
+    assert sorted((r.follower, r.followee, r.lines) for r in result.collect()) == [(str(i), str(i % 2), 1) for i in range(5)]
+    assert [sorted(p.name for p in Path(root, kind).iterdir()) for kind in ("batches", "merged")] == [["v=5"], ["v=4"]]
+
+
 def test_incremental_series_equals_full_recompute(spark, tables):
     folder = tables["sf0.001"]
     result = sq.incremental_pageview_series(spark, folder, batch_files=200)
