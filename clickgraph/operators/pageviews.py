@@ -101,7 +101,8 @@ def reject_reason(
         .when(has_excluded_suffix(title, suffixes), "suffix")
         .when(is_special_page(title, pages), "special_page")
         .when(starts_lowercase_ascii(title), "first_letter")
-        .when(~is_ascii_digits(field(2)), "views")
+        # A number too long for BIGINT would be missing from every sum.
+        .when(~is_ascii_digits(field(2)) | field(2).try_cast("bigint").isNull(), "views")
     )
 
 

@@ -192,3 +192,11 @@ def test_strict_cleaning_fails_on_bad_views(spark):
     assert [r["views"] for r in pv.clean_records(ok, strict=True).collect()] == [3]
     with pytest.raises(Exception, match="views is not an integer"):
         pv.clean_records(df, strict=True).collect()
+
+
+def test_views_beyond_bigint_are_rejected(spark):
+    name = "pageviews-20180308-000000.gz"
+    lines = [(name, f"en Title {views} 0") for views in ("9223372036854775807", "9223372036854775808")]
+    df = spark.createDataFrame(lines, "file_name string, line string")
+    assert [r.views for r in pv.clean_records(df).collect()] == [9223372036854775807]
+    assert [(r.line, r.reason) for r in pv.rejected_lines(df).collect()] == [(lines[1][1], "views")]
