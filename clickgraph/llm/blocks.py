@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 ASKED = "part int, block int, arrays array<binary>"
 ANSWERED = "block int, part int, arrays array<binary>"
 
@@ -26,13 +26,13 @@ def block_count(docs: DataFrame) -> int:
     return int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
 
 
-def _pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray) -> bytes:
     """The array compressed, all first bytes before all second ones, so that small and repeated values take little space."""
     planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
+def unpack(data: bytes, kind: type) -> np.ndarray:
     planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
@@ -47,33 +47,36 @@ def slices_by_range(block: int, blocks: int, keys: np.ndarray, *arrays: np.ndarr
     pieces = []
     for begin, end in zip(bounds[parts], bounds[parts + 1]):
         steps = np.diff(high[begin:end], prepend=np.uint32(0))
-        pieces.append([_pack(a) for a in (steps, low[begin:end], *(a[begin:end] for a in arrays))])
+        pieces.append([pack(a) for a in (steps, low[begin:end], *(a[begin:end] for a in arrays))])
     return pa.table([pa.array(parts, pa.int32()), pa.array([block] * len(parts), pa.int32()), pa.array(pieces, pa.list_(pa.binary()))], ["part", "block", "arrays"])
 
 
-def answer(asked: DataFrame, kinds: list[type], find: Callable[..., tuple[list[np.ndarray], np.ndarray]]) -> DataFrame:
+def answer(asked: DataFrame, kinds: list[type], find: Callable[..., tuple[list[np.ndarray], np.ndarray]], pairs: bool = False) -> DataFrame:
     """What ``find`` gives for the keys of each value range, sent back to the blocks.
 
     ``find`` takes the sorted distinct keys, the sum of the first array and any
     value of the others for each. It returns arrays along those keys, and
-    figures of the range, which go to block -1.
+    figures of the range, which go to block -1. With ``pairs``, the last array
+    is the second half of the keys: those that share the first meet in one call.
     """
 
     def run(table: pa.Table) -> pa.Table:
         pieces = table.column("arrays").to_pylist()
-        highs = [np.cumsum(_unpack(p[0], np.uint32), dtype=np.uint32) for p in pieces]
-        high, low, *columns = [np.concatenate(highs), *(np.concatenate([_unpack(p[i], k) for p in pieces]) for i, k in enumerate([np.uint32, *kinds], 1))]
+        highs = [np.cumsum(unpack(p[0], np.uint32), dtype=np.uint32) for p in pieces]
+        high, low, *columns = [np.concatenate(highs), *(np.concatenate([unpack(p[i], k) for p in pieces]) for i, k in enumerate([np.uint32, *kinds], 1))]
         columns.insert(0, (high.astype(np.uint64) << np.uint64(32)) | low)
-        order = np.argsort(columns[0], kind="stable")
+        order = np.lexsort((columns[-1], columns[0])) if pairs else np.argsort(columns[0], kind="stable")
         ordered = columns[0][order]
         new = np.ones(len(ordered), dtype=bool)
         new[1:] = ordered[1:] != ordered[:-1]
+        if pairs:
+            new[1:] |= np.diff(columns[-1][order]) != 0
         first = np.flatnonzero(new)
         found, figures = find(ordered[first], np.add.reduceat(columns[1][order].astype(np.int64), first), *(c[order][first] for c in columns[2:]))
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.cumsum(new) - 1
         ends = np.cumsum([len(h) for h in highs])[:-1]
-        back = [[_pack(x) for x in row] for row in zip(*(np.split(f[place], ends) for f in found))]
+        back = [[pack(x) for x in row] for row in zip(*(np.split(f[place], ends) for f in found))]
         part = table.column("part")[0].as_py()
         return pa.table(
             [
@@ -91,4 +94,4 @@ def read_answers(answers: pa.Table, kinds: list[type]) -> list[np.ndarray]:
     """The arrays of a block, along its sorted keys."""
     order = np.argsort(answers.column("part").to_numpy(), kind="stable")
     pieces = answers.column("arrays").to_pylist()
-    return [np.concatenate([np.zeros(0, k), *(_unpack(pieces[j][i], k) for j in order)]) for i, k in enumerate(kinds)]
+    return [np.concatenate([np.zeros(0, k), *(unpack(pieces[j][i], k) for j in order)]) for i, k in enumerate(kinds)]

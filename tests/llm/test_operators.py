@@ -1,7 +1,9 @@
 """The corpus operators against brute-force versions. All texts are made up for the tests."""
 
 import hashlib
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -108,3 +110,63 @@ def test_text_scores(spark, texts):
     rows = score_texts(table).collect()
     assert len(rows) == len(texts) * 3 and all(r.score < 0 and r.n_known <= r.n_tokens for r in rows)
     assert score_texts(table.limit(0)).count() == 0
+
+
+def tree_scores(rows):
+    """Scores by a tree that counts every context of every length, one text at a time."""
+    texts = [((text or "").lower().split() + [None], held_out) for text, held_out in rows]
+    overall = Counter(w for words, held_out in texts if not held_out for w in words)
+    total = sum(overall.values())
+    after = defaultdict(Counter)
+    for words, held_out in texts:
+        for i in range(len(words) if not held_out else 0):
+            for length in range(1, i + 1):
+                after[tuple(words[i - length : i])][words[i]] += 1
+
+    def level(context, word):
+        rough = 0.95 * 2 ** (round(8 * math.log2(overall[word])) / 8) / total
+        if not context:
+            return round(-256 * math.log2(rough))
+        follow = after[context]
+        shared = 0.75 * (len(follow) - (follow[word] == 1)) * rough
+        return round(-256 * math.log2(max(2**-120, (max(follow[word] - 1.75, 0) + shared) / max(1, follow.total() - 1))))
+
+    states = {()}
+    for context in sorted(after, key=len):
+        gain = sum(n * (level(context[1:], w) - level(context, w)) for w, n in after[context].items())
+        if context[1:] in states and after[context].total() > 1 and gain > 0:
+            states.add(context)
+    scores = []
+    for words, _ in texts:
+        score = 0.0
+        for i, word in enumerate(words):
+            chance = 0.95 * overall[word] / total if overall[word] else 0.05
+            length = 0
+            while length < i and tuple(words[i - length - 1 : i]) in states:
+                length += 1
+            if length:
+                follow = after[tuple(words[i - length : i])]
+                chance = (max(follow[word] - 0.75, 0) + 0.75 * len(follow) * chance) / follow.total()
+            score += math.log10(chance)
+        scores.append(score)
+    return scores, max(map(len, states))
+
+
+def test_text_scores_count_rare_and_long_contexts(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(30)]
+    rows = []
+    for i in range(120):
+        text = [rng.choice(words) for _ in range(rng.randint(0, 25))]
+        # Each word further back tells more about how the phrase ends; each name occurs a few times only.
+        text += ["north of the old mill", "south of the old town", "in the old barn", "an old oak"][i % 4].split()
+        if i % 20 == 0:
+            text += ["Ada", f"Surname{i % 40}", rng.choice(words)]
+        rows.append((i, " ".join(text), i % 7 == 2))
+    rows += [(200, None, False), (201, "ha " * 9, False), (202, "ha " * 9, False), (203, "never seen of the old mill", True)]
+    expected, longest = tree_scores([r[1:] for r in rows])
+    assert longest >= 4
+    monkeypatch.setattr("clickgraph.llm.blocks.BLOCK_BYTES", 2000)
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = {r.doc_id: r.score for r in score_texts(table).collect()}
+    assert [found[r[0]] for r in rows] == pytest.approx(expected, abs=1e-4)
