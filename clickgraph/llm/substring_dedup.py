@@ -15,6 +15,11 @@ windows meet:
    on, the rest repeat it and are marked at once, so a passage that stands in
    a third of all documents travels once per task.
 3. Per minimiser, the windows of the strings are sorted out exactly.
+
+Where a common passage meets the text around it, the strings differ in every
+document but share their minimiser. Strings of a minimiser with more than
+``MOST_STRINGS`` are therefore cut into windows before they travel, and each
+window goes to a place of its own, again once per task.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from .words import run_hashes, slices, split_words, word_hashes
 
 WINDOW = 20
 RUN = 6
+MOST_STRINGS = 10_000
 # A document is named by its id and a hash of its text, as ids may repeat.
 NAME = ["doc_id", "form"]
 # A span of windows: the document, the first word and the number of windows.
@@ -67,28 +73,28 @@ def super_kmers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def _list_super_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every super-k-mer; ``repeated`` if its minimiser occurs again in the same slice of text."""
+    """A row per minimiser of each slice of text: its first super-k-mer, the others as ``more``,
+    and whether it is ``repeated`` in the slice."""
     for batch in batches:
         texts = batch.column("text")
         for begin, end in slices(texts):
             row, start, windows, key, inner = super_kmers(texts.slice(begin, end - begin))
-            _, first, place, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            again = np.ones(len(key), dtype=bool)
-            again[first] = False
-            # One of them asks for the minimiser; the others are known to repeat and need not meet it.
-            aside = np.where(again, np.arange(1, len(key) + 1), 0)
-            rows = pa.array(row + begin)
+            order = np.argsort(key, kind="stable")
+            new = np.ones(len(key), dtype=bool)
+            new[1:] = np.diff(key[order]) != 0
+            first = np.flatnonzero(new)
+            count = np.diff(np.append(first, len(key)))
+            rows = pa.array(row[order] + begin)
+            place = [batch.column("doc_id").take(rows), batch.column("form").take(rows), pa.array(start[order].astype(np.int32)), pa.array(windows[order].astype(np.int32))]
+            names = [name for name, _ in PLACE]
+            others = pa.StructArray.from_arrays([a.filter(pa.array(~new)) for a in place], names)
+            ends = np.concatenate([[0], np.cumsum(count - 1)]).astype(np.int32)
+            # A null where there are no others.
+            more = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(count == 1, False)), others)
+            again = (count > 1) | (np.logical_or.reduceat(inner[order], first) if len(first) else False)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key.view(np.int64)),
-                    pa.array(aside.astype(np.int32)),
-                    batch.column("doc_id").take(rows),
-                    batch.column("form").take(rows),
-                    pa.array(start.astype(np.int32)),
-                    pa.array(windows.astype(np.int32)),
-                    pa.array((count[place] > 1) | inner),
-                ],
-                ["key", "aside", "doc_id", "form", "start", "windows", "repeated"],
+                [pa.array(key[order][first].view(np.int64)), *(a.take(pa.array(first)) for a in place), more, pa.array(again)],
+                ["key", *names, "more", "repeated"],
             )
 
 
@@ -101,6 +107,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, words = doc.as_py(), text.as_py().encode().split()
             for span in spans.as_py():
                 start, windows, aside = span["start"], span["windows"], 0
+                if span["cut"]:
+                    out.extend(_cut(span["key"], words, doc, form.as_py(), start, windows, seen))
+                    continue
                 string = b" ".join(words[start : start + windows + WINDOW - 1])
                 if seen.get(string, (doc, start)) < (doc, start):
                     string, aside = None, start + 1
@@ -110,6 +119,28 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(out, [("key", pa.int64()), ("aside", pa.int32()), *PLACE, ("string", pa.binary())])
 
 
+def _cut(span_key: int, words: list[bytes], doc: int, form: int, start: int, windows: int, seen: dict[bytes, tuple[int, int]]) -> Iterator[tuple]:
+    """The windows of a super-k-mer, each keyed by its own words; runs of those that repeat one of this task come without."""
+    later = []
+    for i in range(start, start + windows):
+        window = b" ".join(words[i : i + WINDOW])
+        if seen.get(window, (doc, i)) < (doc, i):
+            later.append(i)
+        else:
+            seen[window] = (doc, i)
+            key = int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), "little", signed=True)
+            yield key, 0, doc, form, i, 1, window
+    for first, count in _runs(later):
+        yield span_key, first + 1, doc, form, first, count, None
+
+
+def _runs(places: list[int]) -> Iterator[tuple[int, int]]:
+    """First place and length of every run of consecutive places."""
+    for _, run in groupby(enumerate(places), key=lambda x: x[1] - x[0]):
+        run = [i for _, i in run]
+        yield run[0], len(run)
+
+
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of each minimiser that start earlier elsewhere, as spans of windows."""
 
@@ -141,9 +172,8 @@ def _repeats(strings: list[tuple]) -> Iterator[tuple]:
             first[window] = min(first.get(window, (doc, start + i)), (doc, start + i))
     for (doc, form, start, _, _), windows in zip(strings, cut):
         later = [i for i, window in enumerate(windows) if first[window] < (doc, start + i)]
-        for _, run in groupby(enumerate(later), key=lambda x: x[1] - x[0]):
-            run = [i for _, i in run]
-            yield doc, form, start + run[0], len(run)
+        for i, count in _runs(later):
+            yield doc, form, start + i, count
 
 
 def _batch(rows: list[tuple], columns: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
@@ -173,6 +203,20 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("form"), *arrays], [*NAME, "n_words", "n_removed", "kept", "kept_sha256"])
 
 
+def _packed_strings(named: DataFrame) -> DataFrame:
+    """The strings that may hold repeated windows; those with the same ``key`` and ``aside`` must meet."""
+    listed = named.where("text is not null").mapInArrow(_list_super_kmers, f"key long, {SPAN}, more array<struct<{SPAN}>>, repeated boolean")
+    same = Window.partitionBy("key")
+    strings = F.sum(1 + F.coalesce(F.array_size("more"), F.lit(0))).over(same)
+    open_spans = (
+        listed.select("*", F.count("*").over(same).alias("_n"), F.max("repeated").over(same).alias("_again"), (strings > MOST_STRINGS).alias("cut"))
+        .where("_n > 1 or _again")
+        .selectExpr("key", "cut", "inline(concat(array(struct(doc_id, form, start, windows)), coalesce(more, array())))")
+    )
+    # Merge joins, so that both passes over the texts read the same shuffle of them at every size.
+    return named.join(_by_document(open_spans, "key", "cut").hint("merge"), NAME).mapInArrow(_pack, f"key long, aside int, {SPAN}, string binary")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs (doc_id, text)``: ``doc_id, form, n_words, n_removed, kept, kept_sha256``.
 
@@ -184,14 +228,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     largest = F.lit((1 << 63) - 1)
     named = docs.select(F.coalesce(F.col("doc_id").cast("long"), largest).alias("doc_id"), F.xxhash64("text").alias("form"), "text")
-    listed = named.where("text is not null").mapInArrow(_list_super_kmers, f"key long, aside int, {SPAN}, repeated boolean")
-    same = Window.partitionBy("key", "aside")
-    open_spans = listed.select(
-        "*", F.count("*").over(same).alias("_n"), F.max("repeated").over(same).alias("_again")
-    ).where("_n > 1 or _again")
-    # Merge joins, so that both passes over the texts read the same shuffle of them at every size.
-    packed = named.join(_by_document(open_spans, "key").hint("merge"), NAME).mapInArrow(_pack, f"key long, aside int, {SPAN}, string binary")
-    repeats = packed.repartition("key", "aside").sortWithinPartitions("key", "aside").mapInArrow(_sort_out, SPAN)
+    repeats = _packed_strings(named).repartition("key", "aside").sortWithinPartitions("key", "aside").mapInArrow(_sort_out, SPAN)
     kept = named.join(_by_document(repeats).hint("merge"), NAME, "left").mapInArrow(
         _keep, "doc_id long, form long, n_words long, n_removed long, kept string, kept_sha256 string"
     )

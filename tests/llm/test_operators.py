@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from clickgraph.llm import substring_dedup
 from clickgraph.llm.chat import fold_messages, format_conversations, loss_text, parse_chat
 from clickgraph.llm.embedding_dedup import link_embeddings
 from clickgraph.llm.minhash_dedup import link_documents
@@ -49,7 +50,9 @@ def test_near_copies_match_brute_force(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows if r.doc_id is not None} == {i: (len(sets[i]), part[i]) for i in ids}
 
 
-def test_repeated_passages_match_brute_force(spark, texts):
+@pytest.mark.parametrize("most", [substring_dedup.MOST_STRINGS, 1])
+def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, most):
+    monkeypatch.setattr(substring_dedup, "MOST_STRINGS", most)
     named = sorted((i, (t or "").split()) for i, t in texts if i is not None)
     first, want = {}, {}
     for i, w in named:
@@ -62,6 +65,16 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert len(rows) == len(texts) and {r.doc_id: r.kept_sha256 for r in rows if r.doc_id is not None} == want
 
 
+def test_a_common_passage_in_different_texts_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MOST_STRINGS", 20)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(i, f"{' '.join(f'a{i}x{k}' for k in range(25))} {passage} {' '.join(f'b{i}x{k}' for k in range(25))}") for i in range(300)]
+    named = docs(spark, rows).selectExpr("doc_id", "xxhash64(text) as form", "text").repartition(4)
+    groups = substring_dedup._packed_strings(named).where("string is not null").groupBy("key", "aside").count()
+    assert groups.agg({"count": "max"}).first()[0] <= 20
+    assert {(r.doc_id > 0, r.n_removed) for r in remove_repeats(docs(spark, rows)).collect()} == {(False, 0), (True, 30)}
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((60, 16))
