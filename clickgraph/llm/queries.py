@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, delete_at_exit, new_path
 from ..sources.readers import table_path
 from .embedding_dedup import link_embeddings
 from .minhash_dedup import link_documents
@@ -18,9 +18,11 @@ from .mixing import place_documents, word_count
 from .neighbours import nearest_vectors
 from .packing import pack_documents
 from .quality import resample_documents
+from .secret_scan import SecretLedger, count_spans, find_secrets, written_spans
 from .substring_dedup import remove_repeats
 from .suffix_model import score_texts
 from .toxicity import fit_toxicity, fold, score_toxicity
+from .whitening import whitened_coordinates
 
 
 def _read(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -81,3 +83,23 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document by a suffix tree learned from six sevenths of them."""
     docs = _read(spark, folder, "documents", "doc_id", "text")
     return score_texts(docs.withColumn("held_out", fold(F.col("doc_id"), 7).eqNullSafe(F.lit(2))))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The coordinates of every vector along the 32 strongest principal components, each with variance 1."""
+    rows = whitened_coordinates(_read(spark, folder, "embeddings", "vec_id", "embedding"), most=32)
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens, by a ledger that starts empty.
+
+    ``base_sha256`` digests the spans of the three general rules; ``spans``
+    lists those of all rules.
+    """
+    path = new_path(spark, "secret-ledger")
+    found = find_secrets(_read(spark, folder, "documents", "doc_id", "text"), SecretLedger(spark, path))
+    delete_at_exit(spark, path)
+    counts = [count_spans(F.col("spans"), name).alias(f"n_{name}") for name in ("assign", "access", "hex")]
+    digest = F.sha2(written_spans(F.col("spans"), "assign", "access", "hex"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), written_spans(F.col("spans")).alias("spans"))
