@@ -399,34 +399,3 @@ def top_followed_overlap(edges: DataFrame, k: int = 20) -> DataFrame:
         union_size.alias("union_size"),
         (F.col("common") / union_size).alias("jaccard"),
     )
-
-
-def follow_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
-    """``user_id, position, candidate, score``: up to ``k`` accounts per user,
-    scored by how many of the accounts the user follows follow them.
-
-    Two-hop paths ``u -> x -> c`` over distinct relations are joined on ``x``
-    and counted per ``(u, c)`` with map-side combining; relations that
-    already exist are removed with an anti join, and the best ``k`` per user
-    are picked with a per-group limit applied before the shuffle. A very
-    popular ``x`` is one skewed join key, which adaptive execution splits.
-    """
-    from .topk import top_k_per_group
-
-    pairs = cut_lineage(directed_pairs(edges), "pairs")
-    first = pairs.select(F.col("src").alias("user_id"), F.col("dst").alias("x"))
-    second = pairs.select(F.col("src").alias("x"), F.col("dst").alias("candidate"))
-    scores = (
-        first.join(second, "x")
-        .where(F.col("user_id") != F.col("candidate"))
-        .groupBy("user_id", "candidate")
-        .agg(F.count(F.lit(1)).alias("score"))
-        .join(
-            pairs.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate")),
-            ["user_id", "candidate"],
-            "left_anti",
-        )
-    )
-    return top_k_per_group(scores, ["user_id"], k, [F.desc("score"), F.asc("candidate")]).select(
-        "user_id", "position", "candidate", "score"
-    )

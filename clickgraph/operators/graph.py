@@ -160,6 +160,23 @@ def graph_reciprocity(edges: DataFrame) -> DataFrame:
     )
 
 
+def user_profiles(edges: DataFrame) -> DataFrame:
+    """``user_id, followers, following, mutuals``: distinct other users in each role, for every user of the graph.
+
+    Each joined pair of users is put together first, so both of its users get
+    all three counts from one row.
+    """
+    role = lambda user, follows, followed: F.struct(
+        F.col(user).alias("user_id"), F.col(followed).alias("i"), F.col(follows).alias("o"), (F.col("fwd") * F.col("bwd")).alias("m")
+    )
+    ends = undirected_pairs(edges).select(F.explode(F.array(role("a", "fwd", "bwd"), role("b", "bwd", "fwd"))).alias("e")).select("e.*")
+    # Users who only follow themselves have no pair.
+    alone = edges.where(F.col("follower") == F.col("followee")).select(F.col("follower").alias("user_id"), *(F.lit(0).alias(c) for c in "iom"))
+    return ends.unionByName(alone).groupBy("user_id").agg(
+        F.sum("i").alias("followers"), F.sum("o").alias("following"), F.sum("m").alias("mutuals")
+    )
+
+
 def simple_undirected_edges(edges: DataFrame) -> DataFrame:
     """Both directions of every distinct undirected pair of different users:
     ``src, dst`` with each joined pair present as (a, b) and (b, a)."""

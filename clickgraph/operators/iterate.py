@@ -79,10 +79,14 @@ class Rounds:
         self.count += 1
         path = self._path(spark)
         df.write.mode("errorifexists").parquet(path)
+        self.clear()
+        return spark.read.parquet(path)
+
+    def clear(self) -> None:
+        """Remove the tables of all rounds; nothing may read them any more."""
         for old_spark, old_path in self.written:
             _remove(old_spark, old_path)
         self.written = []
-        return spark.read.parquet(path)
 
 
 @contextmanager

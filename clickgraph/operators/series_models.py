@@ -163,3 +163,26 @@ def series_shape_clusters(series: DataFrame, k: int = 4, seed: int = 7, max_iter
         shaped
     )
     return model.transform(shaped).select("title", F.col("cluster").cast("int").alias("cluster"), "total_views")
+
+
+def weekday_mean_backtest(series: DataFrame, held_out: int = 7, weeks: int = 3) -> DataFrame:
+    """``title, actual_views, forecast_views, mae, wape`` of a forecast of the last ``held_out`` days.
+
+    A day's forecast is the mean of the same weekday in the ``weeks`` weeks
+    before it. ``held_out`` is at most 7, so no forecast sees a day it is
+    measured on. ``wape`` is the summed error over the actual views, null
+    without any.
+    """
+    n = F.size("daily_views")
+    day = lambda i: F.get("daily_views", i)
+    forecast = lambda i: sum(day(i - 7 * w) for w in range(1, weeks + 1)) / F.lit(float(weeks))
+    days = F.sequence(n - held_out, n - 1)
+    total = lambda value: F.aggregate(F.transform(days, value), F.lit(0.0), lambda a, x: a + x)
+    sums = series.select(
+        "title",
+        total(lambda i: day(i).cast("double")).cast("long").alias("actual_views"),
+        total(forecast).alias("forecast_views"),
+        total(lambda i: F.abs(forecast(i) - day(i))).alias("error"),
+    )
+    wape = F.when(F.col("actual_views") != 0, F.col("error") / F.col("actual_views"))
+    return sums.select("title", "actual_views", "forecast_views", (F.col("error") / held_out).alias("mae"), wape.alias("wape"))

@@ -11,6 +11,10 @@ from ..operators import algorithms as A
 from ..operators import factorization as MF
 from ..operators import pagerank as PR
 from ..operators.edges import edge_line_flaws, parse_edges
+from ..operators.separation import pairs_within_hops
+from ..operators.similar_users import similar_users
+from ..operators.suggestions import backtest, follow_suggestions
+from ..session import cut_lineage
 from ..sources.readers import read_edge_table, table_path
 
 
@@ -184,7 +188,23 @@ def top_followed_jaccard(spark: SparkSession, folder: str, k: int = 20) -> DataF
 
 
 def who_to_follow(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return A.follow_suggestions(_edges(spark, folder), k)
+    """Up to ``k`` accounts per user that many of the user's followees follow."""
+    return follow_suggestions(cut_lineage(A.directed_pairs(_edges(spark, folder)), "pairs"), k)
+
+
+def who_to_follow_backtest(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """How many hidden relations the suggestions find again, against suggesting popular accounts."""
+    return backtest(_edges(spark, folder), k)
+
+
+def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many ordered pairs of users are within each number of follow steps."""
+    return pairs_within_hops(_edges(spark, folder))
+
+
+def similar_users_topk(spark: SparkSession, folder: str, k: int = 10, threshold: float = 0.5) -> DataFrame:
+    """For each user, the ``k`` users who follow the most similar accounts."""
+    return similar_users(_edges(spark, folder), k, threshold)
 
 
 # ------------------------------------------------------- approximate answers

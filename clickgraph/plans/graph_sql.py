@@ -137,7 +137,58 @@ def _pagerank_sql(mode: str, rounds: int = 10, damping: float = 0.85) -> str:
 PAGERANK_REPORT_SQL = _pagerank_sql("report")
 PAGERANK_CONSERVING_SQL = _pagerank_sql("conserving")
 
+SIMILAR_USERS_SQL = EDGES_CTE + """,
+follows AS (SELECT * FROM pairs WHERE follower <> followee),
+sizes AS (SELECT follower, count(*) AS n FROM follows GROUP BY follower),
+shared AS (
+  SELECT a.follower AS user_id, b.follower AS similar_user, count(*) AS common
+  FROM follows a JOIN follows b ON a.followee = b.followee AND a.follower <> b.follower GROUP BY ALL
+),
+scored AS (
+  SELECT user_id, similar_user, common, common / (a.n + b.n - common)::DOUBLE AS similarity
+  FROM shared JOIN sizes a ON a.follower = user_id JOIN sizes b ON b.follower = similar_user
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, similar_user) AS INTEGER) AS position,
+       similar_user, common, similarity
+FROM scored WHERE similarity >= 0.5 QUALIFY position <= 10
+"""
+
+_SUGGESTIONS = """
+  SELECT a.follower AS user_id, b.followee AS candidate, count(*) AS score
+  FROM follows a JOIN follows b ON a.followee = b.follower AND a.follower <> b.followee
+  WHERE (a.follower, b.followee) NOT IN (SELECT (follower, followee) FROM follows) GROUP BY ALL
+"""
+
+WHO_TO_FOLLOW_SQL = EDGES_CTE + f""",
+follows AS (SELECT * FROM pairs WHERE follower <> followee),
+scored AS ({_SUGGESTIONS})
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, candidate) AS INTEGER) AS position, candidate, score
+FROM scored QUALIFY position <= 5
+"""
+
+SUGGESTION_BACKTEST_SQL = EDGES_CTE + f""",
+hidden AS (SELECT * FROM pairs WHERE follower <> followee AND md5(follower || chr(9) || followee) LIKE '0%'),
+follows AS (SELECT * FROM pairs WHERE follower <> followee AND md5(follower || chr(9) || followee) NOT LIKE '0%'),
+scored AS ({_SUGGESTIONS}),
+popular AS (SELECT followee AS candidate, count(*) AS score FROM follows GROUP BY followee),
+testers AS (SELECT DISTINCT follower AS user_id FROM hidden),
+offered AS (
+  SELECT 'common_follows' AS method, user_id, candidate, score FROM scored
+  UNION ALL
+  SELECT 'popularity', user_id, candidate, score FROM testers, popular
+  WHERE user_id <> candidate AND (user_id, candidate) NOT IN (SELECT (follower, followee) FROM follows)
+),
+best AS (SELECT * FROM offered QUALIFY row_number() OVER (PARTITION BY method, user_id ORDER BY score DESC, candidate) <= 5),
+found AS (SELECT method, count(*) AS hits FROM best JOIN hidden ON follower = user_id AND followee = candidate GROUP BY method),
+asked AS (SELECT count(DISTINCT follower) AS users, count(*) AS held_out FROM hidden)
+SELECT method, users, held_out, coalesce(hits, 0) AS hits, CASE WHEN held_out > 0 THEN coalesce(hits, 0) / held_out END AS recall
+FROM (VALUES ('common_follows'), ('popularity')) m(method) CROSS JOIN asked LEFT JOIN found USING (method)
+"""
+
 SQL_BY_QUERY = {
+    "similar_users_topk": SIMILAR_USERS_SQL,
+    "who_to_follow": WHO_TO_FOLLOW_SQL,
+    "who_to_follow_backtest": SUGGESTION_BACKTEST_SQL,
     "graph_size": GRAPH_SIZE_SQL,
     "follower_counts": FOLLOWER_COUNTS_SQL,
     "following_counts": FOLLOWING_COUNTS_SQL,

@@ -19,7 +19,7 @@ from ..functions.rules import ENGLISH_DOMAINS, WINDOW_DAYS, WINDOW_START
 from ..operators.edges import edge_line_flaws, parse_edges
 from ..session import scratch_tables
 from ..sources.readers import read_edge_files, read_edge_table, read_pageview_files, read_pageview_table
-from ..sources.sinks import write_parquet, write_text_lines
+from ..sources.sinks import published, write_parquet, write_text_lines
 
 
 def _pageview_input(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -83,12 +83,14 @@ def pageview_report_job(
     ``total<TAB>title<TAB>views of each day`` text lines.
 
     With ``strict`` the job fails on a kept line whose views are not an
-    integer, rather than leaving that line out.
+    integer, rather than leaving that line out. The output appears when it is
+    whole: a run that fails leaves no folder behind.
     """
     lines = _pageview_input(spark, input_path, input_format)
     records = pv.clean_records(lines, strict=strict, start=start, days=days, domains=domains)
     report = pv.popular_series(pv.daily_view_series(records, start, days), threshold)
-    write_text_lines(pv.format_pageview_report(report), output_path)
+    with published(spark, output_path) as path:
+        write_text_lines(pv.format_pageview_report(report), path)
     return pv.parse_pageview_report(spark.read.text(output_path, lineSep="\n")).select("total_views", "title", "daily_views")
 
 
@@ -151,3 +153,33 @@ def graph_size_job(spark: SparkSession, input_path: str, output_path: str, input
     write_text_lines(size.select(F.concat_ws("\t", "num_vertices", "num_edges").alias("value")), output_path)
     parts = F.split("value", "\t")
     return spark.read.text(output_path).select(parts[0].cast("bigint").alias("num_vertices"), parts[1].cast("bigint").alias("num_edges"))
+
+
+def build_user_profiles(
+    spark: SparkSession,
+    input_path: str,
+    profiles_path: str,
+    size_path: str,
+    rejects_path: str,
+    input_format: str = "text",
+    rounds: int = PR.ITERATIONS,
+    damping: float = PR.DAMPING,
+) -> DataFrame:
+    """Refresh all tables of the follow graph from its export in one run.
+
+    Writes a profile per user (``user_id, followers, following, mutuals,
+    rank``), the graph's size (``num_vertices, num_edges``) and the flawed
+    lines. The lines are shuffled once, into the distinct relations that all
+    measures and the ranking start from.
+    """
+    lines = _edge_input(spark, input_path, input_format)
+    write_parquet(edge_line_flaws(lines), rejects_path)
+    with scratch_tables() as scratch:
+        relations = scratch.table(G.edge_table(parse_edges(lines)), "relations")
+        repeated = relations.select("follower", "followee", F.explode(F.sequence(F.lit(1), "lines")).alias("line"))
+        ranks = PR.pagerank(repeated.select("follower", "followee"), rounds, damping, mode="report")
+        write_parquet(G.user_profiles(relations).join(ranks, "user_id", "left"), profiles_path)
+        profiles = spark.read.parquet(profiles_path)
+        size = profiles.agg(F.count("*").alias("num_vertices")).crossJoin(relations.agg(F.count("*").alias("num_edges")))
+        write_parquet(size, size_path)
+    return profiles

@@ -24,6 +24,8 @@ from ..functions.rules import (
 from ..functions.text import split_fields
 from ..operators import pageviews as pv
 from ..operators import series_models as SM
+from ..operators.arrivals import on_time_files
+from ..operators.co_trends import co_trending
 from ..operators.topk import top_k, top_k_per_group
 from ..session import cut_lineage
 from ..sources.readers import read_hourly_files, read_pageview_table, table_path
@@ -428,22 +430,9 @@ def hourly_top_titles(
     dropped. The remaining clean lines are summed per hour (the file's
     ``hour_start``) and title, and the best ``k`` per hour are ranked 1 to k,
     ties by title.
-
-    The newest hour so far is the maximum over the earlier days, a window over
-    one row per day, and over the earlier files of the same day.
     """
-    files = read_hourly_files(spark, table_path(folder, "hourly_files"))
-    day = F.floor(F.unix_micros("arrived_at") / 86_400_000_000)
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = files.groupBy(day.alias("day")).agg(F.max("hour_start").alias("newest"))
-    files = files.withColumn("day", day).join(days.select("day", F.max("newest").over(before).alias("before_day")), "day")
-    earlier = Window.partitionBy("day").orderBy(F.unix_micros("arrived_at")).rangeBetween(Window.unboundedPreceding, -1)
-    prior_max = F.greatest("before_day", F.max("hour_start").over(earlier))
-    limit = F.col("hour_start") + F.make_dt_interval(hours=F.lit(watermark_hours))
-    on_time = files.select(
-        "file_name", "hour_start", F.coalesce(prior_max > limit, F.lit(False)).alias("late")
-    ).where(~F.col("late"))
-    recs = _records(spark, folder).join(on_time.select("file_name", "hour_start"), "file_name")
+    on_time = on_time_files(read_hourly_files(spark, table_path(folder, "hourly_files")), watermark_hours)
+    recs = _records(spark, folder).join(on_time, "file_name")
     per_hour = recs.groupBy("hour_start", "title").agg(F.sum("views").alias("views"))
     return top_k_per_group(per_hour, ["hour_start"], k, [F.desc("views"), F.asc("title")]).select(
         "hour_start", "position", "title", "views"
@@ -466,3 +455,13 @@ def title_views_forecast(spark: SparkSession, folder: str, horizon: int = 7) ->
 def title_series_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Popular titles grouped by the shape of their 30-day series."""
     return SM.series_shape_clusters(_popular(spark, folder), k=k)
+
+
+def co_trending_titles(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For each popular title, the ``k`` others whose daily views rise and fall most alike."""
+    return co_trending(_popular(spark, folder), k)
+
+
+def title_views_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the mean of the same weekday is from each popular title's last seven days."""
+    return SM.weekday_mean_backtest(_popular(spark, folder))

@@ -279,7 +279,62 @@ FROM (SELECT o.hour_start, r.title, CAST(sum(r.views) AS BIGINT) AS views
 QUALIFY position <= 10
 """
 
+CO_TRENDING_TITLES_SQL = CLASSIFIED_LINES_CTE + """,
+days AS (
+  SELECT title, unnest(daily_views) AS v, unnest(range(30)) AS d
+  FROM series WHERE total_views > 100000 AND len(list_distinct(daily_views)) > 1
+),
+alike AS (
+  SELECT a.title, b.title AS other_title, round(corr(a.v, b.v), 6) AS correlation
+  FROM days a JOIN days b ON a.d = b.d AND a.title <> b.title GROUP BY a.title, b.title
+)
+SELECT title, CAST(row_number() OVER (PARTITION BY title ORDER BY correlation DESC, other_title) AS INTEGER) AS position,
+       other_title, correlation
+FROM alike QUALIFY position <= 5
+"""
+
+FORECAST_BACKTEST_SQL = CLASSIFIED_LINES_CTE + """,
+days AS (
+  SELECT title, daily_views[i] AS v, (daily_views[i - 7] + daily_views[i - 14] + daily_views[i - 21]) / 3.0::DOUBLE AS f
+  FROM series, range(24, 31) r(i) WHERE total_views > 100000
+)
+SELECT title, CAST(sum(v) AS BIGINT) AS actual_views, sum(f) AS forecast_views, avg(abs(f - v)) AS mae,
+       CASE WHEN sum(v) <> 0 THEN sum(abs(f - v)) / sum(v) END AS wape
+FROM days GROUP BY title
+"""
+
+TITLES_CROSSING_CUTOFF_SQL = CLASSIFIED_LINES_CTE + """,
+arrivals AS (
+  SELECT title, arrived_at, sum(views) AS v FROM records LEFT JOIN hourly_files USING (file_name) GROUP BY title, arrived_at
+),
+running AS (
+  SELECT title, arrived_at, sum(v) OVER (PARTITION BY title ORDER BY arrived_at NULLS LAST) AS views FROM arrivals
+),
+crossings AS (SELECT title, min(arrived_at) AS crossed_at FROM running WHERE views > 100000 GROUP BY title)
+SELECT title, crossed_at, total_views, daily_views FROM series JOIN crossings USING (title)
+"""
+
+# The report over another period, other domains and another cutoff.
+GERMAN_FORTNIGHT_REPORT_SQL = (
+    CLASSIFIED_LINES_CTE.replace("2018-03-08", "2018-03-19")
+    .replace("2018-04-06", "2018-04-01")
+    .replace("'en', 'en.m'", "'de', 'de.m'")
+    .replace("range(30)", "range(14)")
+    + """
+SELECT total_views, title, daily_views FROM series WHERE total_views > 1000
+"""
+)
+
+STRICT_REPORT_SQL = CLASSIFIED_LINES_CTE + """,
+bad AS (SELECT count(*) AS n FROM classified WHERE reason = 'views')
+SELECT CASE WHEN n > 0 THEN 'failed' ELSE 'written' END AS status, n AS bad_lines,
+       CASE WHEN n > 0 THEN 0 ELSE (SELECT count(*) FROM series WHERE total_views > 100000) END AS titles
+FROM bad
+"""
+
 SQL_BY_QUERY = {
+    "co_trending_titles": CO_TRENDING_TITLES_SQL,
+    "title_views_forecast_backtest": FORECAST_BACKTEST_SQL,
     "pageview_records": PAGEVIEW_RECORDS_SQL,
     "pageview_rejects": PAGEVIEW_REJECTS_SQL,
     "daily_view_series": DAILY_VIEW_SERIES_SQL,

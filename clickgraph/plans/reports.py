@@ -7,10 +7,12 @@ the session's JVM ends; call ``jobs`` to keep them.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.pageviews import rejected_lines
 from ..session import delete_at_exit, new_path
-from ..sources.readers import table_path
+from ..sources.readers import read_pageview_table, table_path
 from . import jobs
 
 
@@ -40,6 +42,43 @@ def pageview_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def german_fortnight_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The text report of German titles with over 1,000 views in the 14 days from 2018-03-19."""
+    path = new_path(spark, "period-report")
+    period = {"start": "2018-03-19", "days": 14, "threshold": 1000, "domains": ("de", "de.m")}
+    report = jobs.pageview_report_job(spark, table_path(folder, "pageview_lines"), path, "parquet", **period)
+    delete_at_exit(spark, path)
+    return report
+
+
+def strict_pageview_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row about a strict run of the report: ``status, bad_lines, titles``.
+
+    The run fails, and writes nothing, if a line that passes every other rule
+    has views that are not an integer; ``bad_lines`` counts those lines.
+    """
+    source, path = table_path(folder, "pageview_lines"), new_path(spark, "strict-report")
+    bad = rejected_lines(read_pageview_table(spark, source)).where("reason = 'views'").count()
+    try:
+        titles = jobs.pageview_report_job(spark, source, path, "parquet", strict=True).count()
+    except PySparkException:
+        # Any other failure than that of a bad line is one of the run itself.
+        if not bad:
+            raise
+        return spark.createDataFrame([("failed", bad, 0)], "status string, bad_lines long, titles long")
+    delete_at_exit(spark, path)
+    return spark.createDataFrame([("written", bad, titles)], "status string, bad_lines long, titles long")
+
+
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of every user; flawed lines and the graph's size are written beside it."""
+    paths = [new_path(spark, name) for name in ("profiles", "graph-size", "edge-rejects")]
+    profiles = jobs.build_user_profiles(spark, table_path(folder, "follow_edges"), *paths, "parquet")
+    for path in paths:
+        delete_at_exit(spark, path)
+    return profiles
+
+
 def edge_table(spark: SparkSession, folder: str) -> DataFrame:
     """The table of distinct relations with their line counts; malformed lines are quarantined beside it."""
     return _edges(spark, folder)[0]

@@ -49,6 +49,13 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def rename_path(spark: SparkSession, path: str, new: str) -> None:
+    """Give ``path``, which this run wrote, the name ``new``, which must be free."""
+    fs, hadoop_path = _file_system(spark, path)
+    if fs.exists(_file_system(spark, new)[1]) or not fs.rename(hadoop_path, _file_system(spark, new)[1]):
+        raise FileExistsError(f"{path} cannot take the name {new}")
+
+
 def _write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = new_path(spark, name)

@@ -3,7 +3,32 @@ rerun never silently replaces a finished report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..session import delete_path, path_exists, rename_path
+
+
+@contextmanager
+def published(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path beside ``path`` to write to, which becomes ``path`` if the block succeeds.
+
+    If the block fails, what it wrote is deleted, so ``path`` holds a whole
+    output or does not exist.
+    """
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    folder, _, name = path.rstrip("/").rpartition("/")
+    aside = f"{folder}/_{name}-{uuid.uuid4().hex}" if folder else f"_{name}-{uuid.uuid4().hex}"
+    try:
+        yield aside
+    except BaseException:
+        delete_path(spark, aside)
+        raise
+    rename_path(spark, aside, path)
 
 
 def write_text_lines(df: DataFrame, path: str) -> None:

@@ -67,6 +67,17 @@ def pageview_series_stream(lines: DataFrame) -> DataFrame:
     return pv.daily_view_series(pv.clean_records(lines))
 
 
+def hourly_views_stream(lines: DataFrame, on_time: DataFrame) -> DataFrame:
+    """Running views per hour and clean title: ``hour_start, title, views``.
+
+    ``on_time`` lists the files whose lines count, with their hours
+    (``on_time_files``), so the sums depend neither on the size of the batches
+    nor on their order.
+    """
+    records = pv.clean_records(lines).join(on_time, "file_name")
+    return records.groupBy("hour_start", "title").agg(F.sum("views").alias("views"))
+
+
 def run_to_table(stream: DataFrame, output_path: str, checkpoint_path: str, query_name: str | None = None):
     """Run an aggregating stream over everything available now, writing
     updated rows per micro-batch under ``output_path/batch_id=N``.

@@ -12,10 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..operators.arrivals import on_time_files
+from ..operators.topk import top_k_per_group
+from ..session import checkpoint_dir, cut_lineage
 from ..sources.readers import read_edge_table, read_hourly_files, read_pageview_table, table_path
 from . import continuous as C
 from . import incremental as I
+from .crossings import popular_titles_stream
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:
@@ -58,6 +61,25 @@ def streaming_pageview_series(spark: SparkSession, folder: str) -> DataFrame:
     return C.read_latest(spark, f"{work}/out", ["title"])
 
 
+def streaming_hourly_top_titles(spark: SparkSession, folder: str, watermark_hours: int = 6, k: int = 10) -> DataFrame:
+    """The ``k`` most-viewed clean titles of each hour, from a stream that leaves out late files."""
+    work = _work_dir(spark, "hourly-views")
+    on_time = cut_lineage(on_time_files(read_hourly_files(spark, table_path(folder, "hourly_files")), watermark_hours), "on-time-files")
+    lines = _table_stream(spark, folder, "pageview_lines", C.PAGEVIEW_SCHEMA)
+    C.run_to_table(C.hourly_views_stream(lines, on_time), f"{work}/out", f"{work}/state")
+    views = C.read_latest(spark, f"{work}/out", ["hour_start", "title"])
+    return top_k_per_group(views, ["hour_start"], k, [F.desc("views"), F.asc("title")]).select("hour_start", "position", "title", "views")
+
+
+def streaming_pageview_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's titles, from a stream in which each appears once it has over 100,000 views."""
+    work = _work_dir(spark, "popular-titles")
+    files = read_hourly_files(spark, table_path(folder, "hourly_files"))
+    lines = _table_stream(spark, folder, "pageview_lines", C.PAGEVIEW_SCHEMA)
+    C.run_to_table(popular_titles_stream(lines, files), f"{work}/out", f"{work}/state")
+    return C.read_latest(spark, f"{work}/out", ["title"])
+
+
 def incremental_edge_table(spark: SparkSession, folder: str, batch_files: int = 1) -> DataFrame:
     """Merge the follow export part file by part file into a stored edge table."""
     lines = read_edge_table(spark, table_path(folder, "follow_edges"))
