@@ -20,6 +20,7 @@ from .topk import top_k_per_group
 
 BLOCK = 4096
 DECIMALS = 6
+COLUMNS = ["title", "other_title", "correlation"]
 SCHEMA = "title string, other_title string, correlation double"
 
 
@@ -50,7 +51,7 @@ def best_in_block(titles: list[str], series: np.ndarray, others: list[str], othe
             near = np.flatnonzero(row >= bound[i])
             near = near[np.argsort(-row[near], kind="stable")][:k]
             found += [(titles[begin + i], others[j], float(row[j])) for j in near if row[j] > -np.inf]
-    return pd.DataFrame(found, columns=["title", "other_title", "correlation"])
+    return pd.DataFrame(found, columns=COLUMNS).astype({"correlation": float})
 
 
 def co_trending(series: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
@@ -71,7 +72,7 @@ def co_trending(series: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
         def compare(frame: pd.DataFrame) -> pd.DataFrame:
             sides = [frame[frame["asks"] == side] for side in (True, False)]
             if sides[0].empty or sides[1].empty:
-                return pd.DataFrame({"title": [], "other_title": [], "correlation": []})
+                return pd.DataFrame([], columns=COLUMNS).astype({"correlation": float})
             (titles, rows), (others, other_rows) = ((s["title"].tolist(), unit_series(np.array(s["daily_views"].tolist(), dtype=float))) for s in sides)
             return best_in_block(titles, rows, others, other_rows, k)
 

@@ -157,7 +157,9 @@ def sized_by_edges(fn):
         width = F.max(F.octet_length("follower") + F.octet_length("followee"))
         measured = edges.observe(seen, F.count(F.lit(1)).alias("n"), width.alias("w"))
         users = cut_lineage(measured.select(F.explode(F.array("follower", "followee")).alias("user_id")).distinct(), "users")
-        rows, row_bytes = int(seen.get["n"] or 0), int(seen.get["w"] or 0) + ROW_OVERHEAD_BYTES
+        # Spark may skip the measures of a table that it knows to be empty.
+        size = {"n": 0, "w": 0} if users.isEmpty() else seen.get
+        rows, row_bytes = int(size["n"]), int(size["w"]) + ROW_OVERHEAD_BYTES
         with shuffle_partitions(spark, partitions_for(spark, rows, row_bytes)):
             return fn(edges, *args, users=users, **kwargs)
 
