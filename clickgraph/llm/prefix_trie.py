@@ -20,12 +20,12 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import Scratch, cut_lineage, scratch_tables
 
-SMALL = 4096
+SMALL = 1 << 15
 ROOT = b"\0" * 16
 
 
@@ -41,26 +41,28 @@ def _name_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, node, depth = None, ROOT, 0
     for batch in batches:
         nodes, parents, depths = [], [], []
-        for conversation, digest in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist()):
+        for conversation, digest in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if conversation != current:
                 current, node, depth = conversation, ROOT, 0
             parents.append(node)
             node, depth = hashlib.sha256(node + digest).digest()[:16], depth + 1
             nodes.append(node)
             depths.append(depth)
-        columns = [batch.column(0), pa.array(nodes, pa.binary()), pa.array(parents, pa.binary()), pa.array(depths, pa.int64()), batch.column(2)]
-        yield pa.RecordBatch.from_arrays(columns, ["conv_id", "node", "parent", "depth", "bytes"])
+        named = [pa.array(nodes, pa.binary()), pa.array(parents, pa.binary()), pa.array(depths, pa.int64())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *named, batch.column(2), batch.column(3)], ["conv_id", "node", "parent", "depth", "bytes", "length"])
 
 
 def name_prefixes(turns: DataFrame) -> DataFrame:
-    """``conv_id, node, parent, depth, bytes`` of every turn of ``conv_id, turn, role, text``.
+    """``conv_id, node, parent, depth, bytes, length`` of every turn of ``conv_id, turn, role, text``.
 
-    Turns of one conversation are taken by ``turn``, null first; turns that tie
-    are taken by the size and digest of their role and text.
+    ``length`` is the number of turns of the conversation. They are taken by
+    ``turn``, null first; turns that tie are taken by the size and digest of
+    their role and text.
     """
     small = turns.select("conv_id", "turn", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("bytes"), _turn_digest().alias("digest"))
-    ordered = small.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "bytes", "digest")
-    return ordered.mapInArrow(_name_nodes, "conv_id long, node binary, parent binary, depth long, bytes long")
+    counted = small.withColumn("length", F.count("*").over(Window.partitionBy("conv_id")))
+    ordered = counted.sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "bytes", "digest").select("conv_id", "digest", "bytes", "length")
+    return ordered.mapInArrow(_name_nodes, "conv_id long, node binary, parent binary, depth long, bytes long, length long")
 
 
 def _hash_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,18 +201,21 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, small:
     at the node.
     """
     turns = turns.where("conv_id is not null")
-    ids = (turns if conversations is None else conversations.where("conv_id is not null")).select("conv_id").distinct()
+    zero = F.lit(0).cast("long")
     with scratch_tables() as scratch:
         steps = scratch.table(name_prefixes(turns), "steps")
-        lengths = ids.join(steps.groupBy("conv_id").agg(F.max("depth").alias("length"), F.max_by("node", "depth").alias("end")), "conv_id", "left")
-        lengths = scratch.table(lengths.select("conv_id", F.coalesce("length", F.lit(0)).alias("length"), F.coalesce("end", F.lit(ROOT)).alias("end")), "lengths")
-        top = lengths.select("conv_id", F.lit(ROOT).alias("node"), F.lit(None).cast("binary").alias("parent"), F.lit(0).cast("long").alias("depth"), F.lit(0).cast("long").alias("bytes"))
-        paths = steps.unionByName(top)
-        below = paths.join(lengths.select("conv_id", "length"), "conv_id").withColumn("below", F.col("length") - F.col("depth") + 1)
-        merged = below.groupBy("node", "parent", "depth").agg(
-            F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.sum("below").alias("turns"), F.max("bytes").alias("bytes")
+        root = [F.lit(ROOT).alias("node"), F.lit(None).cast("binary").alias("parent"), zero.alias("depth"), zero.alias("bytes")]
+        top = steps.where("depth = 1").select("conv_id", *root, "length")
+        if conversations is not None:
+            silent = conversations.where("conv_id is not null").select("conv_id").distinct().join(top, "conv_id", "left_anti")
+            top = top.unionByName(silent.select("conv_id", *root, zero.alias("length")))
+        paths = scratch.table(steps.unionByName(top), "paths")
+        # A conversation has its remaining turns, and this one, at the node or below.
+        below = F.sum(F.col("length") - F.col("depth") + 1)
+        nodes = scratch.table(
+            paths.groupBy("node", "parent", "depth").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), below.alias("turns"), F.max("bytes").alias("bytes")),
+            "nodes",
         )
-        nodes = scratch.table(merged, "nodes")
         children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
         counted = scratch.table(
             nodes.join(children, "node", "left").select(
@@ -222,7 +227,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, small:
             "counted-nodes",
         )
         sums = subtree_sums(counted, paths, small)
-        ends = lengths.select(F.col("end").alias("node"), "conv_id").repartition("node").sortWithinPartitions("node", "conv_id")
+        ends = paths.where("depth = length").select("node", "conv_id").repartition("node").sortWithinPartitions("node", "conv_id")
         hashes = ends.mapInArrow(_hash_ends, "node binary, ends_sha256 string")
         parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
         rows = counted.join(parents, "parent", "left").join(sums, "node").join(hashes, "node", "left")
