@@ -81,61 +81,119 @@ def _min_fixpoint(pairs: DataFrame, start: DataFrame) -> DataFrame:
             return rounds.finish(state.select("user_id", "value"))
 
 
+def _relations_by_user(live: DataFrame) -> DataFrame:
+    """``user_id, n_in, n_out, before, after``: how many users follow each user and how many it follows, and the smallest of both."""
+    none = F.lit(None).cast("string")
+    ends = live.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("user_id"), none.alias("before"), F.col("dst").alias("after")),
+                F.struct(F.col("dst").alias("user_id"), F.col("src").alias("before"), none.alias("after")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    return ends.groupBy("user_id").agg(
+        F.count("before").alias("n_in"), F.count("after").alias("n_out"), F.min("before").alias("before"), F.min("after").alias("after")
+    )
+
+
+def _chain_ends(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What lies at the ends of chains of users with one follower and one followee each.
+
+    ``links`` has ``user_id, before, after``. Every pass doubles how far each
+    user sees in both directions. Returns the chains, ``user_id, first, last``
+    (the users that a chain starts and ends at), and the users of closed rings,
+    ``user_id, component``.
+    """
+    seen = cut_lineage(links.select("user_id", F.col("before").alias("first"), F.col("after").alias("last"), F.col("user_id").alias("least")), "chains")
+    reach = 1
+    while True:
+        ahead = seen.select(F.col("user_id").alias("last"), F.col("last").alias("next_last"), F.col("least").alias("next_least"))
+        behind = seen.select(F.col("user_id").alias("first"), F.col("first").alias("next_first"))
+        moved = seen.join(ahead, "last", "left").join(behind, "first", "left")
+        seen = cut_lineage(
+            moved.select(
+                "user_id",
+                F.coalesce("next_first", "first").alias("first"),
+                F.coalesce("next_last", "last").alias("last"),
+                F.least("least", "next_least").alias("least"),
+                F.col("next_last").isNotNull().alias("moved"),
+            ),
+            "chains",
+        )
+        # Rings never end; none can be longer than the number of users still moving.
+        if seen.where("moved").count() <= reach:
+            break
+        reach *= 2
+    inside = seen.select(F.col("user_id").alias("last"))
+    rings = seen.join(inside, "last", "left_semi").select("user_id", F.col("least").alias("component"))
+    return seen.join(inside, "last", "left_anti").select("user_id", "first", "last"), rings
+
+
 @sized_by_edges
 def strongly_connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, component``: the smallest id among users that both reach and are
     reached by each user along follow direction.
 
-    Forward-backward colouring (Orzan, 2004): each remaining user takes the
-    smallest id that reaches it (its colour); a user whose colour is itself
-    is a root, and the users of its colour that reach it backwards form its
-    component, whose smallest id is the root. Found components are removed
-    and the rest is coloured again. Before colouring, users with no in- or
-    no out-relation among the remaining ones are peeled off as their own
-    components, which clears fringes cheaply.
+    First the graph shrinks, until nothing more goes. Users without a follower
+    or without a followee are components of their own. Users with one of each
+    form chains, which become one relation from the user before to the user
+    after them; pointer doubling finds both, so a chain of a thousand users
+    takes ten passes. Its users belong to the component of these two, if they
+    share one, and else to none but their own.
+
+    What is left is coloured forward and backward (Orzan, 2004): each user
+    takes the smallest id that reaches it (its colour); a user whose colour is
+    itself is a root, and the users of its colour that reach it backwards form
+    its component. Found components are removed and the rest starts again.
     """
-    live = cut_lineage(directed_pairs(edges))
-    remaining = users if users is not None else cut_lineage(vertices(edges))
-    pieces = []
-    while True:
-        live = cut_lineage(
-            live.join(remaining.select(F.col("user_id").alias("src")), "src").join(
-                remaining.select(F.col("user_id").alias("dst")), "dst"
-            ).select("src", "dst")
-        )
-        has_in = live.select(F.col("dst").alias("user_id")).distinct()
-        has_out = live.select(F.col("src").alias("user_id")).distinct()
-        core = cut_lineage(remaining.join(has_in, "user_id", "left_semi").join(has_out, "user_id", "left_semi"))
-        peeled = cut_lineage(
-            remaining.join(core, "user_id", "left_anti").select("user_id", F.col("user_id").alias("component"))
-        )
-        pieces.append(peeled)
-        if core.isEmpty():
-            break
-        if not peeled.isEmpty():
+    live = cut_lineage(directed_pairs(edges), "pairs")
+    remaining = users if users is not None else cut_lineage(vertices(edges), "users")
+    pieces, chains = [], []
+    while not remaining.isEmpty():
+        known = cut_lineage(remaining.join(_relations_by_user(live), "user_id", "left"), "relations")
+        ended = (F.coalesce("n_in", F.lit(0)) == 0) | (F.coalesce("n_out", F.lit(0)) == 0)
+        single = ~ended & (F.col("n_in") == 1) & (F.col("n_out") == 1)
+        pieces.append(known.where(ended).select("user_id", F.col("user_id").alias("component")))
+        core = known.where(~ended & ~single).select("user_id")
+        sizes = known.agg(F.count(F.when(ended, 1)).alias("ended"), F.count(F.when(single, 1)).alias("single")).first()
+        if sizes["single"]:
+            found, rings = _chain_ends(known.where(single))
+            chains.append(found)
+            pieces.append(rings)
+            live = live.unionByName(found.where("first != last").select(F.col("first").alias("src"), F.col("last").alias("dst")).distinct())
+        if sizes["ended"] or sizes["single"]:
             remaining = core
-            continue
-        colour = _min_fixpoint(live, core.select("user_id", F.col("user_id").alias("value")))
-        same = (
-            live.join(colour.select(F.col("user_id").alias("src"), F.col("value").alias("cs")), "src")
-            .join(colour.select(F.col("user_id").alias("dst"), F.col("value").alias("cd")), "dst")
-            .where(F.col("cs") == F.col("cd"))
-            .select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        )
-        same = cut_lineage(same)
-        roots = colour.select(
-            "user_id", F.when(F.col("user_id") == F.col("value"), F.col("value")).alias("value")
-        )
-        back = _min_fixpoint(same, roots)
-        comp = cut_lineage(back.where(F.col("value").isNotNull()).select("user_id", F.col("value").alias("component")))
-        pieces.append(comp)
-        remaining = cut_lineage(core.join(comp, "user_id", "left_anti"))
-        if remaining.isEmpty():
-            break
+        else:
+            colour = _min_fixpoint(live, core.select("user_id", F.col("user_id").alias("value")))
+            same = (
+                live.join(colour.select(F.col("user_id").alias("src"), F.col("value").alias("cs")), "src")
+                .join(colour.select(F.col("user_id").alias("dst"), F.col("value").alias("cd")), "dst")
+                .where(F.col("cs") == F.col("cd"))
+                .select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+            )
+            roots = colour.select("user_id", F.when(F.col("user_id") == F.col("value"), F.col("value")).alias("value"))
+            back = _min_fixpoint(cut_lineage(same, "same-colour"), roots)
+            pieces.append(back.where(F.col("value").isNotNull()).select("user_id", F.col("value").alias("component")))
+            remaining = back.where(F.col("value").isNull()).select("user_id")
+        ends = (remaining.select(F.col("user_id").alias(end)) for end in ("src", "dst"))
+        live = cut_lineage(live.join(next(ends), "src", "left_semi").join(next(ends), "dst", "left_semi").distinct(), "pairs")
+    if not pieces:
+        return remaining.select("user_id", F.col("user_id").alias("component"))
     result = pieces[0]
     for piece in pieces[1:]:
         result = result.unionByName(piece)
-    return result
+    # Later chains may hold the ends of earlier ones.
+    for chain in reversed(chains):
+        result = cut_lineage(result, "components")
+        first, last = (result.select(F.col("user_id").alias(end), F.col("component").alias(f"c_{end}")) for end in ("first", "last"))
+        joined = chain.join(first, "first").join(last, "last")
+        own = F.when(F.col("c_first") == F.col("c_last"), F.col("c_first")).otherwise(F.col("user_id"))
+        result = result.unionByName(joined.select("user_id", own.alias("component")))
+    result = cut_lineage(result, "components")
+    # A chain may hold the smallest id of its component.
+    names = result.groupBy("component").agg(F.min("user_id").alias("name"))
+    return result.join(names, "component").select("user_id", F.col("name").alias("component"))
 
 
 @sized_by_edges
