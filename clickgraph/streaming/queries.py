@@ -93,7 +93,8 @@ def incremental_pageview_series(spark: SparkSession, folder: str, batch_files: i
     """Merge hourly dump files, in arrival order, into a stored series table."""
     lines = read_pageview_table(spark, table_path(folder, "pageview_lines"))
     listing = read_hourly_files(spark, table_path(folder, "hourly_files"))
-    # The dump listing has one row per delivered file (about 24 a day).
-    files = [r["file_name"] for r in listing.orderBy("arrived_at", "file_name").select("file_name").collect()]
+    # One name per delivered file (about 24 a day). Files that the listing lacks come last.
+    arrived = lines.select("file_name").distinct().join(listing, "file_name", "left")
+    files = [r["file_name"] for r in arrived.orderBy(F.asc_nulls_last("arrived_at"), "file_name").select("file_name").collect()]
     table = I.pageview_series_table(spark, _work_dir(spark, "pageview-series"))
     return table.run(lines, files, "file_name", batch_files)

@@ -10,6 +10,7 @@ from clickgraph.plans import jobs
 from clickgraph.session import new_path, path_exists
 from clickgraph.streaming import continuous as C
 from clickgraph.streaming.crossings import popular_titles_stream
+from clickgraph.streaming.queries import incremental_pageview_series
 
 BASE = dt.datetime(2018, 3, 8)
 
@@ -70,6 +71,14 @@ def test_late_files_are_left_out(spark, listing, batch, stop):
     assert found == {(0, "Slow"): 60000, (0, "Exact"): 100000, (0, "Fast"): 90000, (1, "Fast"): 10000, (1, "Slow"): 40000, (9, "Fast"): 6}
 
 
+def test_incremental_series_counts_unlisted_files(spark, listing):
+    folder = new_path(spark, "tables")
+    land(spark, f"{folder}/pageview_lines.parquet", FILES)
+    listing.selectExpr("*", "1L AS size_bytes").write.parquet(f"{folder}/hourly_files.parquet")
+    totals = {r.title: r.total_views for r in incremental_pageview_series(spark, folder, batch_files=2).collect()}
+    assert totals == {"Slow": 100001, "Exact": 100000, "Fast": 100006, "Few": 200003}
+
+
 def test_failed_strict_report_leaves_nothing(spark):
     good, bad, out = (new_path(spark, name) for name in ("good", "bad", "report"))
     land(spark, good, [(0, 1, ["en Big 100001 0", "en Small 5 0", "de Other x 0"])])
