@@ -33,10 +33,9 @@ from .words import mix, run_hashes, slices, split_words, word_hashes
 
 SHINGLE = 5
 BINS = 80
-BAND = 4
 TILE = 2048
-# Two sketches of sets at the threshold differ from it by more than this less than once in 100,000 pairs.
-SKETCH_MARGIN = 0.18
+# How often, at most, sets at the threshold may share no band.
+MISSED = 5e-5
 VALUE_BITS = np.uint64(50)  # the rest of 64 bits numbers the rows of a slice
 
 
@@ -190,11 +189,25 @@ def _bit_rows(row: np.ndarray, column: np.ndarray, n: int) -> np.ndarray:
     return bits
 
 
-def _bands() -> Column:
+def band_width(similarity: float) -> int:
+    """The most bins a band can have so that sets of this similarity nearly always share a whole band.
+
+    Wider bands let fewer unlike sets meet. Below a similarity of 0.12 even single bins miss more than ``MISSED``.
+    """
+    fits = [w for w in range(1, BINS + 1) if BINS % w == 0 and (1 - similarity**w) ** (BINS // w) <= MISSED]
+    return max(fits, default=1)
+
+
+def sketch_bound(similarity: float) -> float:
+    """The share of equal bins that sketches of sets of this similarity fall below less than once in 100,000 pairs."""
+    return similarity - max(0.18, 4.3 * (similarity * (1 - similarity) / BINS) ** 0.5)
+
+
+def _bands(bins: int) -> Column:
     """A key for each band: the band's number and its bins."""
-    width = 2 * BAND
+    width = 2 * bins
     band = lambda k: F.xxhash64(F.substr("sketch", k * width + 1, F.lit(width)), k)
-    return F.transform(F.sequence(F.lit(0), F.lit(BINS // BAND - 1)), band)
+    return F.transform(F.sequence(F.lit(0), F.lit(BINS // bins - 1)), band)
 
 
 def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -212,9 +225,9 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
             marks.where("n_shingles > 0").groupBy("set_1", "set_2").agg(F.min("doc_id").alias("first"), F.min("sketch").alias("sketch")), "classes"
         )
         known = classes.where("first is not null").select(F.col("first").alias("doc_id"), "sketch")
-        bands = scratch.table(known.select("doc_id", F.explode(_bands()).alias("band")), "bands")
+        bands = scratch.table(known.select("doc_id", F.explode(_bands(band_width(percent / 100))).alias("band")), "bands")
         meetings = tiled_groups(bands, "band", "doc_id", TILE).join(known, "doc_id")
-        alike = each_unit(meetings, _similar_sketches(percent / 100 - SKETCH_MARGIN), "a long, b long")
+        alike = each_unit(meetings, _similar_sketches(sketch_bound(percent / 100)), "a long, b long")
         groups = connected_components(alike)
         units = tiled_groups(groups.select(F.col("node").alias("doc_id"), "component"), "component", "doc_id", TILE)
         # A merge join at every size: the candidates grow with the corpus.

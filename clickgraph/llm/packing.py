@@ -4,55 +4,59 @@ A dynamic programme over the histogram of all lengths chooses the bucket
 boundaries with the least total padding. Inside each bucket, documents fill
 batches of one token budget: width times rows.
 
-Lengths meet in 64 cells per power of two (exact up to 128), so the histogram
-that reaches the driver is small for any corpus. Row numbers inside a bucket
-come from 1,024 parts, each numbered on its own and shifted by the count
-before it, so no bucket is gathered in one task.
+The driver holds one row per distinct length. There are fewer of those than the
+square root of twice all words: a few million for a corpus of 100 TB. Row numbers
+inside a bucket come from 1,024 parts, each numbered on its own and shifted by
+the count before it, so no bucket is gathered in one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTS = 1024
 
 
-def length_cell(length: Column) -> Column:
-    """The smallest length in the same cell: all but the first seven bits cleared."""
-    spare = F.greatest(F.lit(0.0), F.floor(F.log2(F.greatest(length, F.lit(1)).cast("double"))) - 6)
-    return length - length % F.pow(F.lit(2.0), spare).cast("long")
-
-
-def best_widths(count: np.ndarray, total: np.ndarray, longest: np.ndarray, buckets: int) -> list[int]:
+def best_widths(lengths: list[int], counts: list[int], buckets: int) -> list[int]:
     """Widths of at most ``buckets`` buckets with the least padding.
 
-    The arrays describe the cells in order of length: documents, sum of their
-    lengths, and the longest.
+    ``lengths`` are the distinct lengths in rising order, ``counts`` the documents of each.
     """
-    n = len(count)
-    counts = np.concatenate([[0], np.cumsum(count)]).astype(np.float64)
-    totals = np.concatenate([[0], np.cumsum(total)]).astype(np.float64)
-    best = np.full(n + 1, np.inf)
-    best[0] = 0.0
+    docs = [0, *accumulate(counts)]
+    # The least room (words and padding) that the first lengths take in the buckets so far; None if they do not fit.
+    least: list[int | None] = [0] + [None] * len(lengths)
     choices = []
-    for _ in range(min(buckets, n)):
-        new, choice = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=np.int64)
-        new[0] = 0.0
-        for end in range(1, n + 1):
-            cost = best[:end] + longest[end - 1] * (counts[end] - counts[:end]) - (totals[end] - totals[:end])
-            choice[end] = int(np.argmin(cost))
-            new[end] = cost[choice[end]]
-        best = new
+    for _ in range(min(buckets, len(lengths))):
+        # A last bucket after the first i lengths costs least[i] + width * (documents - docs[i]):
+        # a line over the width. Only lines that are lowest somewhere are kept.
+        lines: list[int] = []
+        lowest, new, choice = 0, [0], [0]
+        for end, width in enumerate(lengths, 1):
+            if least[end - 1] is not None:
+                while len(lines) > 1 and _never_lowest(docs, least, lines[-2], lines[-1], end - 1):
+                    lines.pop()
+                lines.append(end - 1)
+            lowest = min(lowest, len(lines) - 1)
+            while lowest + 1 < len(lines) and least[lines[lowest + 1]] - width * docs[lines[lowest + 1]] <= least[lines[lowest]] - width * docs[lines[lowest]]:
+                lowest += 1
+            choice.append(lines[lowest])
+            new.append(least[lines[lowest]] + width * (docs[end] - docs[lines[lowest]]))
+        least = new
         choices.append(choice)
-    widths, end = [], n
+    widths, end = [], len(lengths)
     for choice in reversed(choices):
-        if end == 0:
-            break
-        widths.append(int(longest[end - 1]))
-        end = int(choice[end])
-    return sorted(widths)
+        if end:
+            widths.append(lengths[end - 1])
+            end = choice[end]
+    return widths[::-1]
+
+
+def _never_lowest(docs: list[int], cost: list[int], before: int, line: int, after: int) -> bool:
+    """Whether ``line`` is nowhere below both its neighbours; each falls by its documents per unit of width."""
+    return (cost[after] - cost[before]) * (docs[line] - docs[before]) <= (cost[line] - cost[before]) * (docs[after] - docs[before])
 
 
 def pack_documents(docs: DataFrame, length: str = "length", key: str = "doc_id", buckets: int = 16, budget: int = 65536) -> DataFrame:
@@ -69,13 +73,8 @@ def pack_documents(docs: DataFrame, length: str = "length", key: str = "doc_id",
         F.coalesce(F.col(length), F.lit(0)).cast("long").alias("_length"),
         F.xxhash64(key).alias("_draw"),
     )
-    cells = (
-        rows.groupBy(length_cell(F.col("_length")).alias("cell"))
-        .agg(F.count("*").alias("n"), F.sum("_length").alias("total"), F.max("_length").alias("longest"))
-        .orderBy("cell")
-        .collect()
-    )
-    widths = best_widths(*(np.array([r[k] for r in cells], dtype=np.int64) for k in ("n", "total", "longest")), buckets) if cells else []
+    histogram = rows.groupBy("_length").agg(F.count("*").alias("n")).orderBy("_length").collect()
+    widths = best_widths([r["_length"] for r in histogram], [r["n"] for r in histogram], buckets)
     # The first width that holds the document; there is one for every length seen.
     bucket = F.coalesce(*[F.when(F.col("_length") <= w, F.lit(i)) for i, w in enumerate(widths)], F.lit(0))
     width = F.element_at(F.array(*[F.lit(w).cast("long") for w in widths or [0]]), F.col("bucket") + 1)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_tables
@@ -94,7 +94,10 @@ def _weigh(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
 
 
 def _best_bound(good: np.ndarray, bad: np.ndarray) -> float:
-    """The weight that loses least: good documents at or below it, ``LOSS`` times, and bad ones above it."""
+    """The weight that loses least: good documents at or below it, ``LOSS`` times, and bad ones above it.
+
+    Without good ones it is the largest weight of a bad one.
+    """
     if not len(bad):
         return -np.inf
     values = np.unique(np.concatenate([[-np.inf], good, bad]))
@@ -132,17 +135,20 @@ def resample_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Dat
     ``labels (doc_id, quality)`` names good (1) and bad (0) documents; at most
     ``MOST_LABELLED`` of them, in hash order, are used. ``form`` is a hash of
     the text. Texts that are null or without tokens weigh 0. Without good
-    labels, all documents stay. Equal rows get the same noise and stay or go together.
+    labels, or without bad ones to judge by, all documents stay; if no weight
+    exceeds the bound, none does. Equal rows get the same noise and stay or go together.
     """
     known = (
         labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
         .orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(MOST_LABELLED)
     )
+    # Half of the labelled texts of each kind make the model, the first of each among them. The bound is set on the
+    # others, which the model knows as little as the rest.
+    deal = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id", F.lit(seed + 2)), "doc_id")
+    known = known.withColumn("model", F.row_number().over(deal) % 2 == 1)
     # A bounded number of labels: small enough to meet every document where it lies.
     named = docs.select("doc_id", "text", F.xxhash64("text").alias("form")).join(F.broadcast(known), "doc_id", "left")
-    # Half of the labelled texts make the model; the bound is set on the others, which it knows as little as the rest.
-    model = F.pmod(F.xxhash64("doc_id", F.lit(seed + 2)), F.lit(2)) == 0
-    named = named.withColumn("good", F.coalesce((F.col("quality") == 1) & model, F.lit(False)))
+    named = named.select("doc_id", "text", "form", F.coalesce((F.col("quality") == 1) & F.col("model"), F.lit(False)).alias("good"), F.expr("if(model, null, quality)").alias("quality"))
     good, raw = _count_models(named)
     ratio = np.log((good + 0.5) / (good.sum() + 0.5 * BUCKETS)) - np.log((raw + 0.5) / (raw.sum() + 0.5 * BUCKETS))
     if not good.sum():
@@ -150,8 +156,10 @@ def resample_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Dat
     with scratch_tables() as scratch:
         chance = (F.pmod(F.xxhash64("doc_id", "form", F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
         weighed = scratch.table(_weigh(named, ratio).withColumn("key", F.col("weight") - F.log(-F.log(chance))), "weights")
-        judged = weighed.where(F.col("quality").isNotNull() & ~model).select("quality", "weight").toPandas()
+        judged = weighed.where("quality is not null").select("quality", "weight").toPandas()
         bound = _best_bound(judged.weight[judged.quality == 1].to_numpy(), judged.weight[judged.quality == 0].to_numpy())
-        k = weighed.where(F.col("weight") > float(bound)).count() if good.sum() and np.isfinite(bound) else 0
-        least = _kth_largest(weighed, "key", k) if k else -np.inf
+        least = -np.inf
+        if good.sum() and np.isfinite(bound):
+            k = weighed.where(F.col("weight") > float(bound)).count()
+            least = _kth_largest(weighed, "key", k) if k else np.inf
         return cut_lineage(weighed.select("doc_id", "form", "weight", (F.col("key") >= float(least)).alias("kept")), "resampled")

@@ -64,6 +64,17 @@ def test_without_good_labels_all_documents_stay(spark):
     assert len(rows) == 154 and all(r.kept for r in rows)
 
 
+def test_one_good_label_tells_good_from_bad(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"{'good' if i % 2 else 'bad'}{rng.randrange(20)}" for _ in range(40))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)] + [(i, 0) for i in range(0, 40, 2)], "doc_id long, quality int")
+    for seed in range(3):
+        kept = [r.doc_id % 2 for r in resample_documents(docs, labels, seed).collect() if r.kept]
+        # The bound comes from ten bad texts, which a few of the others may exceed.
+        assert kept.count(1) >= 27 and kept.count(0) <= 3
+
+
 def test_packing_replaces_columns_of_its_own_names(spark):
     packed = pack_documents(made_up_docs(spark), length="draw")
     assert packed.columns == ["doc_id", "text", "toxic", "draw", "source", "bucket", "width", "batch", "slot"]

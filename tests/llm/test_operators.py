@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,10 +12,10 @@ import pytest
 from clickgraph.llm import substring_dedup
 from clickgraph.llm.chat import fold_messages, format_conversations, loss_text, parse_chat
 from clickgraph.llm.embedding_dedup import link_embeddings
-from clickgraph.llm.minhash_dedup import link_documents
+from clickgraph.llm.minhash_dedup import band_width, link_documents
 from clickgraph.llm.mixing import mix_targets, place_documents
 from clickgraph.llm.neighbours import nearest_vectors
-from clickgraph.llm.packing import pack_documents
+from clickgraph.llm.packing import best_widths, pack_documents
 from clickgraph.llm.substring_dedup import remove_repeats
 from clickgraph.llm.suffix_model import score_texts
 
@@ -34,7 +35,11 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string")
 
 
-def test_near_copies_match_brute_force(spark, texts):
+@pytest.mark.parametrize("percent", [85, 50, 30])
+def test_near_copies_match_brute_force(spark, texts, percent):
+    rng = random.Random(percent)
+    # Copies of one text with ever more words changed, so that some pairs lie near each threshold.
+    texts = texts + [(100 + i, " ".join(f"x{i}" if rng.random() < i / 100 else w for w in texts[3][1].split())) for i in range(0, 30, 2)]
     sets = {}
     for i, t in texts:
         w = (t or "").lower().split()
@@ -44,12 +49,16 @@ def test_near_copies_match_brute_force(spark, texts):
     for _ in ids:
         for a in ids:
             for b in ids:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     part[a] = part[b] = min(part[a], part[b])
-    rows = link_documents(docs(spark, texts), percent=85).collect()
+    rows = link_documents(docs(spark, texts), percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows if r.doc_id is not None} == {i: (len(sets[i]), part[i]) for i in ids}
 
 
+def test_bands_follow_the_threshold():
+    assert [band_width(s) for s in (0.85, 0.8, 0.5, 0.3, 0.05)] == [4, 4, 2, 1, 1]
+
+
 @pytest.mark.parametrize("most", [substring_dedup.MOST_STRINGS, 1])
 def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, most):
     monkeypatch.setattr(substring_dedup, "MOST_STRINGS", most)
@@ -101,6 +110,21 @@ def test_mix_meets_its_targets(spark):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 10 and max(r.taken for r in own) <= 30
 
 
+def test_widths_have_the_least_padding():
+    rng = random.Random(4)
+    for _ in range(200):
+        lengths = sorted(rng.sample(range(rng.choice([12, 5000])), rng.randint(1, 8)))
+        counts = [rng.choice([1, rng.randint(1, 1000)]) for _ in lengths]
+        buckets = rng.randint(1, 5)
+
+        def padding(widths):
+            return sum(n * (min(w for w in widths if w >= length) - length) for length, n in zip(lengths, counts))
+
+        choices = (c + (lengths[-1],) for k in range(buckets) for c in combinations(lengths[:-1], k))
+        widths = best_widths(lengths, counts, buckets)
+        assert len(widths) <= buckets and padding(widths) == min(map(padding, choices))
+
+
 def test_batches_hold_their_budget(spark):
     rows = [(i, i % 97) for i in range(1000)] + [(None, None)]
     packed = pack_documents(spark.createDataFrame(rows, "doc_id long, length long"), budget=500).collect()
