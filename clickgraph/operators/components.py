@@ -8,7 +8,7 @@ grows with the logarithm of the longest path, not with the path itself.
 
 Each step is one aggregation (the smallest neighbour per node) and one join
 back to the links. A node with very many links has one partial minimum per map
-task, and its links are the side of the join that adaptive execution splits.
+task, and adaptive execution splits its links in the join.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
         near = links.select(F.col("a").alias("node"), F.col("b").alias("peer"))
         moved = F.lit(True)
     least = near.groupBy("node").agg(F.least(F.min("peer"), F.col("node")).alias("least"))
-    joined = near.where(moved).join(least, "node")
+    # Spark splits busy keys only if both sides were shuffled for the join itself. The minima
+    # already lie by node, so the join takes another form of it as its key.
+    key = F.struct("node").alias("key")
+    joined = near.where(moved).select(key, "peer").join(least.select(key, "least"), "key")
     out = joined.select(F.col("peer").alias("a"), F.col("least").alias("b"))
     if not large:
         # The node itself hangs below its smallest neighbour as well.
