@@ -142,13 +142,13 @@ def resample_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Dat
         labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
         .orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(MOST_LABELLED)
     )
-    # Half of the labelled texts of each kind make the model, the first of each among them. The bound is set on the
-    # others, which the model knows as little as the rest.
+    # Half of the good labelled texts make the model, the first among them. The bound is set on the other half, which
+    # the model knows as little as the rest, and on the bad ones.
     deal = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id", F.lit(seed + 2)), "doc_id")
-    known = known.withColumn("model", F.row_number().over(deal) % 2 == 1)
+    known = known.withColumn("model", (F.col("quality") == 1) & (F.row_number().over(deal) % 2 == 1))
     # A bounded number of labels: small enough to meet every document where it lies.
     named = docs.select("doc_id", "text", F.xxhash64("text").alias("form")).join(F.broadcast(known), "doc_id", "left")
-    named = named.select("doc_id", "text", "form", F.coalesce((F.col("quality") == 1) & F.col("model"), F.lit(False)).alias("good"), F.expr("if(model, null, quality)").alias("quality"))
+    named = named.select("doc_id", "text", "form", F.coalesce("model", F.lit(False)).alias("good"), F.expr("if(model, null, quality)").alias("quality"))
     good, raw = _count_models(named)
     ratio = np.log((good + 0.5) / (good.sum() + 0.5 * BUCKETS)) - np.log((raw + 0.5) / (raw.sum() + 0.5 * BUCKETS))
     if not good.sum():
