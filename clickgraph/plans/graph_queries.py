@@ -10,6 +10,7 @@ from ..operators import graph as G
 from ..operators import algorithms as A
 from ..operators import factorization as MF
 from ..operators import pagerank as PR
+from ..operators.bow_tie import bow_tie_regions as find_regions
 from ..operators.edges import edge_line_flaws, parse_edges
 from ..operators.separation import pairs_within_hops
 from ..operators.similar_users import similar_users
@@ -158,6 +159,11 @@ def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame
     return A.strongly_connected_components(_edges(spark, folder))
 
 
+def bow_tie_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each user stands in the graph's bow tie: core, in, out, tube, tendril or other."""
+    return find_regions(_edges(spark, folder))
+
+
 def hop_distance_to_top_user(spark: SparkSession, folder: str) -> DataFrame:
     """Follow hops from each user to the most-followed user (which has 0)."""
     edges = _edges(spark, folder)

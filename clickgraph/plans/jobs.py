@@ -16,9 +16,11 @@ from ..operators import graph as G
 from ..operators import pageviews as pv
 from ..operators import pagerank as PR
 from ..functions.rules import ENGLISH_DOMAINS, WINDOW_DAYS, WINDOW_START
+from ..operators.archive import merge_deliveries, read_archive
 from ..operators.edges import edge_line_flaws, parse_edges
+from ..operators.title_search import title_completions
 from ..session import scratch_tables
-from ..sources.readers import read_edge_files, read_edge_table, read_pageview_files, read_pageview_table
+from ..sources.readers import read_edge_files, read_edge_table, read_hourly_files, read_pageview_files, read_pageview_table
 from ..sources.sinks import published, write_parquet, write_text_lines
 
 
@@ -94,6 +96,24 @@ def pageview_report_job(
     return pv.parse_pageview_report(spark.read.text(output_path, lineSep="\n")).select("total_views", "title", "daily_views")
 
 
+def merge_view_archive(spark: SparkSession, input_path: str, listing_path: str, archive_path: str, input_format: str = "text") -> DataFrame:
+    """Merge dump files into the hourly view archive of all projects.
+
+    The archive is made if there is none. Unlike other outputs it may exist:
+    an hour that was delivered again replaces that hour and no other. The
+    listing names files as the input does: text input by their full paths.
+    """
+    merge_deliveries(_pageview_input(spark, input_path, input_format), read_hourly_files(spark, listing_path), archive_path)
+    return read_archive(spark, archive_path)
+
+
+def build_title_lookup(spark: SparkSession, input_path: str, lookup_path: str, input_format: str = "text", k: int = 10) -> DataFrame:
+    """Write the search box's table: for every prefix, the ``k`` most-viewed articles that start with it."""
+    totals = pv.clean_records(_pageview_input(spark, input_path, input_format)).groupBy("title").agg(F.sum("views").alias("total_views"))
+    write_parquet(title_completions(totals, k), lookup_path)
+    return spark.read.parquet(lookup_path)
+
+
 def build_edge_table(
     spark: SparkSession,
     input_path: str,

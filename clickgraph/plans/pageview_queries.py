@@ -30,6 +30,9 @@ from ..operators.topk import top_k, top_k_per_group
 from ..session import cut_lineage
 from ..sources.readers import read_hourly_files, read_pageview_table, table_path
 
+# Languages whose readers show which articles the English edition may lack.
+GAP_LANGUAGES = ("de", "fr", "ja", "es", "ru", "it", "zh", "pl", "pt")
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_pageview_table(spark, table_path(folder, "pageview_lines"))
@@ -117,6 +120,23 @@ def domain_daily_views(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def english_article_gaps(spark: SparkSession, folder: str, languages=GAP_LANGUAGES) -> DataFrame:
+    """Titles viewed in at least two other languages and never in English: title, languages, views.
+
+    The desktop and the mobile site of a language count as one.
+    """
+    foreign = [d for language in languages for d in (language, f"{language}.m")]
+    records = pv.clean_records(_lines(spark, folder), domains=(*ENGLISH_DOMAINS, *foreign))
+    english = F.col("domain").isin(list(ENGLISH_DOMAINS))
+    titles = records.groupBy("title").agg(
+        F.max(english).alias("english"),
+        # At most one entry per language, also for a title that fills much of the input.
+        F.size(F.collect_set(F.when(~english, F.regexp_replace("domain", r"\.m$", "")))).cast("bigint").alias("languages"),
+        F.sum("views").alias("views"),
+    )
+    return titles.where("not english and languages >= 2").select("title", "languages", "views")
+
+
 # ---------------------------------------------------------------- the report
 
 

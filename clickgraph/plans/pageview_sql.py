@@ -332,7 +332,35 @@ SELECT CASE WHEN n > 0 THEN 'failed' ELSE 'written' END AS status, n AS bad_line
 FROM bad
 """
 
+ENGLISH_ARTICLE_GAPS_SQL = CLASSIFIED_LINES_CTE.replace(
+    "NOT IN ('en', 'en.m')",
+    "NOT IN ('en', 'en.m', 'de', 'de.m', 'fr', 'fr.m', 'ja', 'ja.m', 'es', 'es.m', 'ru', 'ru.m', 'it', 'it.m', 'zh', 'zh.m', 'pl', 'pl.m', 'pt', 'pt.m')",
+) + """
+SELECT title, count(DISTINCT string_split(domain, '.')[1]) AS languages, CAST(sum(views) AS BIGINT) AS views
+FROM records GROUP BY title
+HAVING count(*) FILTER (domain IN ('en', 'en.m')) = 0 AND count(DISTINCT string_split(domain, '.')[1]) >= 2"""
+
+TITLE_LOOKUP_SQL = CLASSIFIED_LINES_CTE + """,
+totals AS (SELECT title, CAST(sum(views) AS BIGINT) AS total_views FROM records GROUP BY title),
+prefixes AS (SELECT title, total_views, unnest(range(1, length(lower(title)) + 1)) AS n FROM totals)
+SELECT lower(title)[1:n] AS prefix,
+       CAST(row_number() OVER (PARTITION BY lower(title)[1:n] ORDER BY total_views DESC, title) AS INTEGER) AS position,
+       title, total_views
+FROM prefixes QUALIFY position <= 10"""
+
+VIEW_ARCHIVE_SQL = CLASSIFIED_LINES_CTE + """,
+deliveries AS (
+  SELECT hour_start, file_name FROM (SELECT DISTINCT * EXCLUDE (size_bytes) FROM hourly_files)
+  WHERE hour_start IS NOT NULL AND file_name IN (SELECT file_name FROM pageview_lines)
+  QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY arrived_at DESC NULLS LAST, file_name DESC) = 1
+)
+SELECT hour_start, f[1] AS domain, f[2] AS title, CAST(sum(TRY_CAST(f[3] AS BIGINT)) AS BIGINT) AS views
+FROM tok JOIN deliveries USING (file_name)
+WHERE len(f) = 4 AND regexp_matches(f[3], '^[0-9]+$') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+GROUP BY ALL"""
+
 SQL_BY_QUERY = {
+    "english_article_gaps": ENGLISH_ARTICLE_GAPS_SQL,
     "co_trending_titles": CO_TRENDING_TITLES_SQL,
     "title_views_forecast_backtest": FORECAST_BACKTEST_SQL,
     "pageview_records": PAGEVIEW_RECORDS_SQL,

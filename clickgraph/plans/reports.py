@@ -70,6 +70,22 @@ def strict_pageview_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([("written", bad, titles)], "status string, bad_lines long, titles long")
 
 
+def view_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly views of every project, domain and title; of an hour delivered again, those of the last file."""
+    path = new_path(spark, "view-archive")
+    archive = jobs.merge_view_archive(spark, table_path(folder, "pageview_lines"), table_path(folder, "hourly_files"), path, "parquet")
+    delete_at_exit(spark, path)
+    return archive
+
+
+def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-viewed articles for everything a reader may have typed into a search box."""
+    path = new_path(spark, "title-lookup")
+    lookup = jobs.build_title_lookup(spark, table_path(folder, "pageview_lines"), path, "parquet")
+    delete_at_exit(spark, path)
+    return lookup
+
+
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of every user; flawed lines and the graph's size are written beside it."""
     paths = [new_path(spark, name) for name in ("profiles", "graph-size", "edge-rejects")]
