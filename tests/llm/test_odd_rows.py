@@ -71,7 +71,7 @@ def test_one_good_label_tells_good_from_bad(spark):
     labels = spark.createDataFrame([(1, 1)] + [(i, 0) for i in range(0, 40, 2)], "doc_id long, quality int")
     for seed in range(3):
         kept = [r.doc_id % 2 for r in resample_documents(docs, labels, seed).collect() if r.kept]
-        # The bound comes from ten bad texts, which a few of the others may exceed.
+        # The bound comes from twenty bad texts, which a few of the others may exceed.
         assert kept.count(1) >= 27 and kept.count(0) <= 3
 
 
