@@ -11,6 +11,7 @@ from ..operators import algorithms as A
 from ..operators import factorization as MF
 from ..operators import pagerank as PR
 from ..operators.bow_tie import bow_tie_regions as find_regions
+from ..operators.campaigns import widest_reach
 from ..operators.edges import edge_line_flaws, parse_edges
 from ..operators.separation import pairs_within_hops
 from ..operators.similar_users import similar_users
@@ -213,6 +214,11 @@ def similar_users_topk(spark: SparkSession, folder: str, k: int = 10, threshold:
     return similar_users(_edges(spark, folder), k, threshold)
 
 
+def campaign_accounts(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """The ``k`` accounts whose followers together are the most users."""
+    return widest_reach(_edges(spark, folder), k)
+
+
 # ------------------------------------------------------- approximate answers
 
 

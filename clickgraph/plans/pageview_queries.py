@@ -26,6 +26,7 @@ from ..operators import pageviews as pv
 from ..operators import series_models as SM
 from ..operators.arrivals import on_time_files
 from ..operators.co_trends import co_trending
+from ..operators.misspellings import misspelled_titles as find_misspelled
 from ..operators.topk import top_k, top_k_per_group
 from ..session import cut_lineage
 from ..sources.readers import read_hourly_files, read_pageview_table, table_path
@@ -459,6 +460,11 @@ def hourly_top_titles(
     )
 
 
+def misspelled_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles one typing error away from a title with more than ten times their views."""
+    return find_misspelled(cut_lineage(_series(spark, folder).select("title", "total_views"), "title-totals"))
+
+
 # ------------------------------------------------------------------ models
 
 

@@ -359,7 +359,27 @@ FROM tok JOIN deliveries USING (file_name)
 WHERE len(f) = 4 AND regexp_matches(f[3], '^[0-9]+$') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
 GROUP BY ALL"""
 
+MISSPELLED_TITLES_SQL = CLASSIFIED_LINES_CTE + """,
+totals AS (SELECT title, CAST(sum(views) AS BIGINT) AS total_views FROM records GROUP BY title),
+places AS (SELECT title, total_views, unnest(range(1, length(title) + 1)) AS i FROM totals),
+blanked AS (SELECT title, total_views, title[1:i - 1] || chr(1) || title[i + 1:] AS form FROM places),
+edits AS (
+  SELECT title, title[1:i - 1] || title[i + 1:] AS other FROM places
+  UNION SELECT title, title[1:i - 1] || title[i + 1:i + 1] || title[i:i] || title[i + 2:] FROM places WHERE i < length(title)
+),
+near AS (
+  SELECT a.title, b.title AS likely_title FROM blanked a JOIN blanked b USING (form)
+  UNION SELECT title, other FROM edits
+  UNION SELECT other, title FROM edits
+)
+SELECT n.title, a.total_views, likely_title, b.total_views AS likely_views
+FROM near n JOIN totals a ON n.title = a.title JOIN totals b ON likely_title = b.title
+WHERE regexp_replace(n.title, '[^0-9]', '', 'g') = regexp_replace(likely_title, '[^0-9]', '', 'g')
+  AND b.total_views > 10 * a.total_views
+QUALIFY row_number() OVER (PARTITION BY n.title ORDER BY b.total_views DESC, likely_title) = 1"""
+
 SQL_BY_QUERY = {
+    "misspelled_titles": MISSPELLED_TITLES_SQL,
     "english_article_gaps": ENGLISH_ARTICLE_GAPS_SQL,
     "co_trending_titles": CO_TRENDING_TITLES_SQL,
     "title_views_forecast_backtest": FORECAST_BACKTEST_SQL,
