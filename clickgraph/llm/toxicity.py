@@ -4,15 +4,18 @@ Texts are lower-cased (A-Z), runs of white space become one space, and every
 run of ``NGRAMS`` bytes, hashed into ``BUCKETS``, is a feature a text has or has
 not. A feature's value is its naive Bayes log-count ratio: how much more often
 toxic texts have it than others. A logistic regression then weighs the scaled
-features, so frequent but meaningless ones cancel out.
+features, so frequent but meaningless ones cancel out. Every n-gram of the
+labelled texts takes part, however rare.
 
 The classifier is fitted in one task on at most ``MOST_LABELLED`` texts of each
-label. Scoring runs over whole texts, everywhere, with a table of the chosen
-features.
+label. Scoring runs over whole texts, everywhere, with one weight per bucket.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,12 +26,11 @@ from .words import LOWER, SEPARATOR, mix, slices, text_bytes
 
 NGRAMS = (4, 5, 6)
 BUCKETS = 1 << 20
-FEATURES = 2048
 MOST_LABELLED = 4096
 
 
 def _ngrams(texts: pa.Array):
-    """For each length, the row and the bucket of every n-gram; a text begins and ends with a space."""
+    """For each length, the buckets of all n-grams and where those of each text begin; a text begins and ends with a space."""
     data, offsets = text_bytes(texts)
     n = len(texts)
     data = np.where(SEPARATOR[data], np.uint8(32), LOWER[data])
@@ -36,62 +38,87 @@ def _ngrams(texts: pa.Array):
     doubled[1:] = (data[1:] == 32) & (data[:-1] == 32)
     row = np.repeat(np.arange(n), np.diff(offsets))[~doubled]
     data = data[~doubled]
-    # One space before each text and one after the last keep n-grams of neighbours apart.
-    places = np.searchsorted(row, np.arange(n + 1))
+    # One space before and one after each text.
+    edges = np.searchsorted(row, np.arange(n + 1))
+    places = np.stack([edges[:-1], edges[1:]], axis=1).ravel()
     data = np.insert(data, places, 32).astype(np.uint64)
-    row = np.insert(row, places, np.minimum(np.arange(n + 1), max(n - 1, 0)))
+    row = np.insert(row, places, np.repeat(np.arange(n), 2))
     for length in NGRAMS:
         count = max(0, len(data) - length + 1)
         packed = np.full(count, length, dtype=np.uint64)
         for i in range(length):
             packed = (packed << np.uint64(8)) | data[i : i + count]
         inside = row[:count] == row[length - 1 : length - 1 + count]
-        yield row[:count][inside], (mix(packed[inside]) & np.uint64(BUCKETS - 1)).astype(np.int64)
+        yield (mix(packed[inside]) & np.uint64(BUCKETS - 1)).astype(np.int32), np.searchsorted(row[:count][inside], np.arange(n + 1))
+
 
+def _features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct buckets of each text."""
+    ngrams = list(_ngrams(texts))
+    place = np.zeros(BUCKETS, dtype=np.int32)
+    for i in range(len(texts)):
+        own = np.concatenate([bucket[first[i] : first[i + 1]] for bucket, first in ngrams])
+        order = np.arange(len(own), dtype=np.int32)
+        place[own] = order
+        # A repeated bucket keeps the last place it was given.
+        yield own[place[own] == order]
 
-def _fit(texts: list[pa.Array], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Buckets, weights and intercept."""
+
+def _fit(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """A weight per bucket, and the intercept."""
     seen = np.zeros((2, BUCKETS))
-    begin = 0
-    for part in texts:
-        for row, bucket in _ngrams(part):
-            pairs = np.unique(row * BUCKETS + bucket)
-            label = toxic[begin + pairs // BUCKETS]
-            for k in (0, 1):
-                seen[k] += np.bincount(pairs[label == k] % BUCKETS, minlength=BUCKETS)
-        begin += len(part)
+    for own, label in zip(features, toxic):
+        seen[label, own] += 1
     count = np.bincount(toxic, minlength=2)
     ratio = np.log((seen[1] + 1) / (count[1] + 2)) - np.log((seen[0] + 1) / (count[0] + 2))
-    share = seen.sum(axis=0) / len(toxic)
-    gap = np.abs(seen[1] / count[1] - seen[0] / count[0]) / np.sqrt((share * (1 - share) + 1 / len(toxic)) * (1 / count[0] + 1 / count[1]))
-    chosen = np.sort(np.argsort(-gap, kind="stable")[:FEATURES])
-    table = np.full(BUCKETS, -1, dtype=np.int32)
-    table[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(toxic), len(chosen)), dtype=np.float32)
-    begin = 0
-    for part in texts:
-        for row, bucket in _ngrams(part):
-            feature = table[bucket]
-            x[begin + row[feature >= 0], feature[feature >= 0]] = 1
-        begin += len(part)
-    x *= ratio[chosen].astype(np.float32)
-    weights, intercept = _regression(x, toxic)
-    return chosen, weights * ratio[chosen], intercept
-
-
-def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient steps."""
-    step = 4.0 / (np.linalg.norm(x, axis=1).max() ** 2 / 4 + 1)
-    weights = ahead = np.zeros(x.shape[1] + 1)
-    for turn in range(rounds):
-        chance = 1 / (1 + np.exp(-np.clip(x @ ahead[:-1].astype(np.float32) + ahead[-1], -30, 30)))
-        error = (chance - y).astype(np.float32)
-        slope = np.append(error @ x, error.sum()).astype(np.float64) / len(y)
-        slope[:-1] += penalty * ahead[:-1]
-        new = ahead - step * slope
-        ahead = new + turn / (turn + 3) * (new - weights)
-        weights = new
-    return weights[:-1], float(weights[-1])
+    # Frequent buckets lie side by side during the fit, which spares most of the waiting for memory.
+    order = np.argsort(-seen.sum(axis=0), kind="stable")
+    number = np.empty(BUCKETS, dtype=np.int32)
+    number[order] = np.arange(BUCKETS)
+    for i, own in enumerate(features):
+        features[i] = np.sort(number[own])
+    found, intercept = _regression(features, toxic, ratio[order] ** 2)
+    weights = np.zeros(BUCKETS)
+    weights[order] = found
+    return weights, intercept
+
+
+def _best_share(margin: float, share: float, size: float) -> float:
+    """The share of a text in the weights that suits its own loss best, all other shares being fixed."""
+    low, high = -60.0, 60.0
+    while high - low > 1e-6:
+        middle = (low + high) / 2
+        if middle + margin + (1 / (1 + math.exp(-middle)) - share) * size > 0:
+            high = middle
+        else:
+            low = middle
+    return 1 / (1 + math.exp(-low))
+
+
+def _regression(features: list[np.ndarray], toxic: np.ndarray, square: np.ndarray, penalty: float = 1e-3, rounds: int = 20, settled: float = 0.01) -> tuple[np.ndarray, float]:
+    """Logistic regression by dual coordinate steps, one text at a time.
+
+    ``square`` holds the squared value of each feature. The weights returned are
+    those of features that are 1 or 0, so they include the feature's value.
+    It ends once a round moves no text's share by ``settled``.
+    """
+    scale = penalty * len(toxic)
+    side = np.where(toxic == 1, 1.0, -1.0)
+    size = np.array([square[own].sum() + 1 for own in features]) / scale
+    weights, intercept, share = np.zeros(BUCKETS), 0.0, np.zeros(len(toxic))
+    draw = np.random.default_rng(0)
+    for _ in range(rounds):
+        before = share.copy()
+        for i in draw.permutation(len(toxic)):
+            own = features[i]
+            new = _best_share(side[i] * (weights[own].sum() + intercept), share[i], size[i])
+            step = side[i] * (new - share[i]) / scale
+            weights[own] += step * square[own]
+            intercept += step
+            share[i] = new
+        if np.abs(share - before).max() < settled:
+            break
+    return weights, float(intercept)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
@@ -115,51 +142,39 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLE
     return texts.coalesce(1).sortWithinPartitions("doc_id").select("text", "toxic")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Buckets, weights and intercept, from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Weight per bucket and intercept, from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     With only one label present, every text gets the share of that label.
     """
 
     def fit(batches):
-        texts, toxic = [], []
+        features, toxic = [], []
         for batch in batches:
             for begin, end in slices(batch.column("text")):
-                texts.append(batch.column("text").slice(begin, end - begin))
+                features.extend(_features(batch.column("text").slice(begin, end - begin)))
                 toxic.append(batch.column("toxic").slice(begin, end - begin).to_numpy())
         labels = np.concatenate(toxic) if toxic else np.zeros(0, dtype=np.int64)
         if len(np.unique(labels)) == 2:
-            buckets, weights, intercept = _fit(texts, labels)
+            weights, intercept = _fit(features, labels)
         else:
             share = (labels.sum() + 0.5) / (len(labels) + 1)
-            buckets, weights, intercept = np.zeros(0, dtype=np.int64), np.zeros(0), float(np.log(share / (1 - share)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([buckets.tolist()], pa.list_(pa.int64())), pa.array([list(map(float, weights))], pa.list_(pa.float64())), pa.array([intercept])],
-            ["buckets", "weights", "intercept"],
-        )
+            weights, intercept = np.zeros(BUCKETS), float(np.log(share / (1 - share)))
+        yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()]), pa.array([intercept])], ["weights", "intercept"])
 
-    row = labelled_sample(docs, labels).mapInArrow(fit, "buckets array<long>, weights array<double>, intercept double").first()
-    if row is None:
-        return np.zeros(0, dtype=np.int64), np.zeros(0), 0.0
-    return np.array(row.buckets, dtype=np.int64), np.array(row.weights), row.intercept
+    row = labelled_sample(docs, labels).mapInArrow(fit, "weights binary, intercept double").first()
+    return (np.frombuffer(row.weights, np.float32), row.intercept) if row else (np.zeros(BUCKETS, np.float32), 0.0)
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], *keep: str) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], *keep: str) -> DataFrame:
     """``keep`` columns and ``score`` (0 to 1) for each row of ``docs``; a null text scores like an empty one."""
-    buckets, weights, intercept = model
+    weights, intercept = model
 
     def run(batches):
-        table = np.zeros(BUCKETS, dtype=np.int32)
-        table[buckets] = np.arange(1, len(buckets) + 1)
         for batch in batches:
             for begin, end in slices(batch.column("text")):
                 n = end - begin
-                total = np.full(n, intercept)
-                for row, bucket in _ngrams(batch.column("text").slice(begin, n)):
-                    feature = table[bucket]
-                    hit = np.flatnonzero(feature)
-                    pairs = np.unique(row[hit] * (len(buckets) + 1) + feature[hit])
-                    total += np.bincount(pairs // (len(buckets) + 1), weights[pairs % (len(buckets) + 1) - 1], n)
+                total = np.array([weights[own].sum(dtype=np.float64) for own in _features(batch.column("text").slice(begin, n))]) + intercept
                 score = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(begin, n) for c in keep), pa.array(score)], [*keep, "score"])
 
