@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_tables
-from .algorithms import hop_distance_to, strongly_connected_components
-
-# No user has an empty id, so this one can stand for a whole group of users.
-GROUP = ""
+from .algorithms import hops_to_any, strongly_connected_components
+from .iterate import on_numbers
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
@@ -18,11 +16,11 @@ def _reversed(edges: DataFrame) -> DataFrame:
 
 def _reaching(edges: DataFrame, group: DataFrame, name: str) -> DataFrame:
     """``user_id`` and a true column ``name`` for users from which a chain of edges leads to one of ``group``."""
-    joined = edges.select("follower", "followee").unionByName(group.select(F.col("user_id").alias("follower"), F.lit(GROUP).alias("followee")))
-    return hop_distance_to(joined, GROUP).where(F.col("user_id") != GROUP).select("user_id", F.lit(True).alias(name))
+    return hops_to_any(edges, group).select("user_id", F.lit(True).alias(name))
 
 
-def bow_tie_regions(edges: DataFrame) -> DataFrame:
+@on_numbers("user_id")
+def bow_tie_regions(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, region`` for every user of ``edges (follower, followee)``.
 
     ``core`` is the largest group in which all reach each other (of equal ones,
@@ -32,10 +30,10 @@ def bow_tie_regions(edges: DataFrame) -> DataFrame:
     """
     with scratch_tables() as scratch:
         edges = scratch.table(edges.select("follower", "followee").distinct(), "relations")
-        groups = scratch.table(strongly_connected_components(edges), "groups")
+        groups = scratch.table(strongly_connected_components(edges, users=users), "groups")
         largest = groups.groupBy("component").count().orderBy(F.desc("count"), "component").first()
         if largest is None:
-            return edges.sparkSession.createDataFrame([], "user_id string, region string")
+            return edges.sparkSession.createDataFrame([], "user_id long, region string")
         core = groups.where(F.col("component") == largest.component)
         sides = (
             groups.join(_reaching(edges, core, "leads_in"), "user_id", "left")
