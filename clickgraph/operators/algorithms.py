@@ -247,21 +247,25 @@ def label_propagation(edges: DataFrame, rounds_to_run: int = 5, users: DataFrame
     the smallest label); users with no neighbour keep their own. Neighbour
     labels are counted per ``(user, label)`` first, and the winner per user is
     a ``min_by`` aggregate, so no user's neighbour list is gathered in one place.
+    In the first round all labels differ, so the smallest neighbour wins.
     """
     rounds, placed = Rounds(), PlacedEdges(simple_undirected_edges(edges), "src", "dst")
     users = users if users is not None else vertices(edges)
     labels, _ = rounds.materialize(
         users.select("user_id", F.col("user_id").alias("label")), [F.count(F.lit(1))]
     )
-    for _ in range(rounds_to_run):
-        counts = (
-            placed.meet(labels.select(F.col("user_id").alias("src"), "label"))
-            .groupBy(F.col("dst").alias("user_id"), "label")
-            .agg(F.count(F.lit(1)).alias("votes"))
-        )
-        best = counts.groupBy("user_id").agg(
-            F.min_by("label", F.struct((-F.col("votes")).alias("v"), F.col("label").alias("l"))).alias("best")
-        )
+    for number in range(rounds_to_run):
+        if number == 0:
+            best = placed.edges.groupBy(F.col("src").alias("user_id")).agg(F.min("dst").alias("best"))
+        else:
+            counts = (
+                placed.meet(labels.select(F.col("user_id").alias("src"), "label"))
+                .groupBy(F.col("dst").alias("user_id"), "label")
+                .agg(F.count(F.lit(1)).alias("votes"))
+            )
+            best = counts.groupBy("user_id").agg(
+                F.min_by("label", F.struct((-F.col("votes")).alias("v"), F.col("label").alias("l"))).alias("best")
+            )
         nxt = labels.join(best, "user_id", "left").select(
             "user_id", F.coalesce(F.col("best"), F.col("label")).alias("label")
         )

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from clickgraph.operators.algorithms import label_propagation
 from clickgraph.operators.bow_tie import bow_tie_regions
 from clickgraph.operators.iterate import PlacedEdges
 from clickgraph.operators.numbering import numbered_graph
@@ -41,5 +42,10 @@ def test_rounds_do_not_sort_the_edges_again(spark):
         spark.conf.set(key, before)
 
 
+def test_first_labels_are_the_smallest_neighbours(spark):
+    rows = label_propagation(graph(spark), rounds_to_run=1).collect()
+    assert {r.user_id: r.label for r in rows} == {"10": "9", "9": "10", "b": "10", "é": "b"}
+
+
 def test_bow_tie_of_no_edges(spark):
     assert bow_tie_regions(graph(spark, [])).collect() == []
