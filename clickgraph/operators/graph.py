@@ -13,6 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .iterate import partitions_for
+
+# Rough size of a relation of two text ids while it is hashed.
+RELATION_BYTES = 160
+
 
 def follower_counts(edges: DataFrame) -> DataFrame:
     """In-degree: edge lines per followee (repeats and self-follows count)."""
@@ -65,27 +70,18 @@ def degree_distribution(degrees: DataFrame) -> DataFrame:
     )
 
 
-def graph_size(edges: DataFrame) -> DataFrame:
-    """One row: distinct users and distinct (follower, followee) relations.
+def placed_by(relations: DataFrame, *ends: str) -> DataFrame:
+    """Relations with the same ``ends`` in one place, in parts of a bounded size.
 
-    Each line yields three keys: its two users and its pair. One ``distinct``
-    over the tagged keys followed by a one-row count gives both numbers
-    without joining two aggregates.
+    Few relations repeat, so counting them before they move would only fill
+    each task's memory with almost all of its lines.
     """
-    keys = edges.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("v").alias("kind"), F.col("follower").alias("a"), F.lit(None).cast("string").alias("b")),
-                F.struct(F.lit("v").alias("kind"), F.col("followee").alias("a"), F.lit(None).cast("string").alias("b")),
-                F.struct(F.lit("e").alias("kind"), F.col("follower").alias("a"), F.col("followee").alias("b")),
-            )
-        ).alias("k")
-    ).select("k.*")
-    distinct = keys.distinct()
-    return distinct.agg(
-        F.count(F.when(F.col("kind") == "v", 1)).alias("num_vertices"),
-        F.count(F.when(F.col("kind") == "e", 1)).alias("num_edges"),
-    )
+    return relations.repartition(partitions_for(relations.sparkSession, relations.count(), RELATION_BYTES), *ends)
+
+
+def graph_size(edges: DataFrame) -> DataFrame:
+    """One row: distinct users and distinct (follower, followee) relations."""
+    return vertex_count(edges).crossJoin(edge_count(edges))
 
 
 def vertex_count(edges: DataFrame) -> DataFrame:
@@ -95,7 +91,8 @@ def vertex_count(edges: DataFrame) -> DataFrame:
 
 def edge_count(edges: DataFrame) -> DataFrame:
     """One row ``num_edges``: distinct (follower, followee) relations."""
-    return edges.select("follower", "followee").distinct().agg(F.count(F.lit(1)).alias("num_edges"))
+    relations = placed_by(edges.select("follower", "followee"), "follower", "followee")
+    return relations.distinct().agg(F.count(F.lit(1)).alias("num_edges"))
 
 
 def edge_table(edges: DataFrame) -> DataFrame:
@@ -128,11 +125,8 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
     a = F.least("follower", "followee")
     b = F.greatest("follower", "followee")
     fwd = (F.col("follower") < F.col("followee")).cast("int")
-    return (
-        e.select(a.alias("a"), b.alias("b"), fwd.alias("f"), (1 - fwd).alias("r"))
-        .groupBy("a", "b")
-        .agg(F.max("f").alias("fwd"), F.max("r").alias("bwd"))
-    )
+    pairs = placed_by(e.select(a.alias("a"), b.alias("b"), fwd.alias("f"), (1 - fwd).alias("r")), "a", "b")
+    return pairs.groupBy("a", "b").agg(F.max("f").alias("fwd"), F.max("r").alias("bwd"))
 
 
 def mutual_follow_pairs(edges: DataFrame) -> DataFrame:

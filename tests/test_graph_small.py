@@ -147,3 +147,13 @@ def test_counts_and_dangling_mass(spark):
     assert PR.dangling_mass(ranks, edges).first()["dangling_mass"] == pytest.approx(0.5)
     none = spark.createDataFrame([("a", 0.2)], "user_id string, rank double")
     assert PR.dangling_mass(none, edges).first()["dangling_mass"] == 0.0
+
+
+@pytest.mark.parametrize("measure", [G.edge_count, G.undirected_pairs])
+def test_relations_are_counted_after_they_moved(spark, measure):
+    edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "a"), ("c", "c")], "follower string, followee string")
+    rows = {tuple(r) for r in measure(edges).collect()}
+    assert rows == ({(3,)} if measure is G.edge_count else {("a", "b", 1, 1)})
+    plan = measure(edges)._jdf.queryExecution().sparkPlan().toString()
+    before_move = plan[plan.rindex("hashpartitioning") if "hashpartitioning" in plan else plan.rindex("REPARTITION") :]
+    assert "HashAggregate" not in before_move
