@@ -3,7 +3,8 @@
 import pytest
 
 from clickgraph.operators import pagerank as PR
-from clickgraph.operators.iterate import Rounds
+from clickgraph.operators.algorithms import core_numbers
+from clickgraph.operators.iterate import PlacedEdges, Rounds
 
 
 @pytest.fixture
@@ -27,3 +28,21 @@ def test_mass_that_returns_to_its_user_takes_no_rounds(spark, rounds_run):
     weights = {"a": 1.425 / 0.15, "b": 1.0, "c": 1.425, "d": 1 + 0.85 * 1.425}
     assert ranks == pytest.approx({u: w / sum(weights.values()) for u, w in weights.items()}, rel=1e-9)
     assert len(rounds_run) <= 5
+
+
+def test_late_core_rounds_ask_only_neighbours_of_users_that_fell(spark, monkeypatch):
+    asked = []
+    meet = PlacedEdges.meet
+
+    def counted(self, values):
+        asked.append(values.count())
+        return meet(self, values)
+
+    monkeypatch.setattr(PlacedEdges, "meet", counted)
+    # Along a path, values fall from the ends inwards; a clique of five keeps its own.
+    path = [(f"p{i:02}", f"p{i + 1:02}") for i in range(12)]
+    clique = [(f"c{i}", f"c{j}") for i in range(5) for j in range(i)]
+    edges = spark.createDataFrame(path + clique, "follower string, followee string")
+    found = {r.user_id: r.core for r in core_numbers(edges).collect()}
+    assert found == {**{u: 1 for p in path for u in p}, **{f"c{i}": 4 for i in range(5)}}
+    assert asked[:3] == [18, 18, 18] and max(asked[3:]) <= 2
