@@ -17,10 +17,10 @@ neighbours contributes a handful of rows per task, not a list of neighbours.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, scratch_tables
 from .components import connected_components
 from .graph import follower_counts, simple_undirected_edges, vertices
 from .iterate import PlacedEdges, Rounds, on_numbers, sized_by_edges
@@ -28,6 +28,8 @@ from .numbering import numbered_graph
 
 # So many rows at most are sent to every task, to spare the other side of a join a shuffle.
 FEW_ROWS = 1 << 18
+# So many frontiers of a search are read one by one before they become one table.
+FRONTIERS = 16
 
 
 def directed_pairs(edges: DataFrame) -> DataFrame:
@@ -134,18 +136,39 @@ def _chain_ends(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return seen.join(inside, "last", "left_anti").select("user_id", "first", "last"), rings
 
 
+def _component_of(user: int, users: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The component of ``user`` as ``user_id, component``, the other users, and the relations that may lie in their components."""
+    start = users.where(F.col("user_id") == user)
+    ahead, behind = PlacedEdges(live, "src", "dst"), PlacedEdges(live, "dst", "src")
+    after = steps_from(ahead, start).select("user_id", F.lit(1).alias("after"))
+    before = steps_from(behind, start).select("user_id", F.lit(2).alias("before"))
+    behind.release()
+    side = F.coalesce("after", F.lit(0)) + F.coalesce("before", F.lit(0))
+    sides = cut_lineage(users.join(after, "user_id", "left").join(before, "user_id", "left").select("user_id", side.alias("side")), "sides")
+    found, others = sides.where("side = 3"), sides.where("side < 3")
+    name = found.agg(F.min("user_id")).first()[0]
+    inside = ahead.meet(others.select(F.col("user_id").alias("src"), "side")).join(others.select(F.col("user_id").alias("dst"), "side"), ["dst", "side"])
+    inside = cut_lineage(inside.select("src", "dst"), "pairs")
+    ahead.release()
+    return found.select("user_id", F.lit(name).alias("component")), others.select("user_id"), inside
+
+
 @on_numbers("user_id", "component")
 def strongly_connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, component``: the smallest id among users that both reach and are
     reached by each user along follow direction.
 
-    First the graph shrinks, until nothing more goes. Users without a follower
+    As long as most users go, the graph shrinks. Users without a follower
     or without a followee are components of their own. Users with one of each
     form chains, which become one relation from the user before to the user
     after them; pointer doubling finds both, so a chain of a thousand users
     takes ten passes. Its users belong to the component of these two, if they
     share one, and else to none but their own.
 
+    Then the component of the busiest user is found as the users it reaches that
+    reach it as well (Fleischer, Hendrickson and Pinar, 2000). It holds most of
+    a social graph, and no other component crosses the border of either reach.
+
     What is left is coloured forward and backward (Orzan, 2004): each user
     takes the smallest id that reaches it (its colour); a user whose colour is
     itself is a root, and the users of its colour that reach it backwards form
@@ -153,14 +176,23 @@ def strongly_connected_components(edges: DataFrame, users: DataFrame | None = No
     """
     live = cut_lineage(directed_pairs(edges), "pairs")
     remaining = users if users is not None else cut_lineage(vertices(edges), "users")
-    pieces, chains = [], []
+    pieces, chains, searched = [], [], False
     while not remaining.isEmpty():
         known = cut_lineage(remaining.join(_relations_by_user(live), "user_id", "left"), "relations")
         ended = (F.coalesce("n_in", F.lit(0)) == 0) | (F.coalesce("n_out", F.lit(0)) == 0)
         single = ~ended & (F.col("n_in") == 1) & (F.col("n_out") == 1)
+        busy = F.when(~ended, F.col("n_in").cast("double") * F.col("n_out"))
+        sizes = known.agg(
+            F.count("*").alias("users"), F.count(F.when(ended, 1)).alias("ended"), F.count(F.when(single, 1)).alias("single"),
+            F.max_by("user_id", F.struct(busy, "user_id")).alias("busiest"), F.max(busy).alias("busy"),
+        ).first()
+        if not searched and sizes["busy"] and 2 * (sizes["ended"] + sizes["single"]) < sizes["users"]:
+            searched = True
+            piece, remaining, live = _component_of(sizes["busiest"], remaining, live)
+            pieces.append(piece)
+            continue
         pieces.append(known.where(ended).select("user_id", F.col("user_id").alias("component")))
         core = known.where(~ended & ~single).select("user_id")
-        sizes = known.agg(F.count(F.when(ended, 1)).alias("ended"), F.count(F.when(single, 1)).alias("single")).first()
         if sizes["single"]:
             found, rings = _chain_ends(known.where(single))
             chains.append(found)
@@ -181,7 +213,9 @@ def strongly_connected_components(edges: DataFrame, users: DataFrame | None = No
             pieces.append(back.where(F.col("value").isNotNull()).select("user_id", F.col("value").alias("component")))
             remaining = back.where(F.col("value").isNull()).select("user_id")
         ends = (remaining.select(F.col("user_id").alias(end)) for end in ("src", "dst"))
-        live = cut_lineage(live.join(next(ends), "src", "left_semi").join(next(ends), "dst", "left_semi").distinct(), "pairs")
+        live = live.join(next(ends), "src", "left_semi").join(next(ends), "dst", "left_semi")
+        # Chains may have added relations that were there already.
+        live = cut_lineage(live.distinct() if sizes["single"] else live, "pairs")
     if not pieces:
         return remaining.select("user_id", F.col("user_id").alias("component"))
     result = pieces[0]
@@ -195,9 +229,11 @@ def strongly_connected_components(edges: DataFrame, users: DataFrame | None = No
         own = F.when(F.col("c_first") == F.col("c_last"), F.col("c_first")).otherwise(F.col("user_id"))
         result = result.unionByName(joined.select("user_id", own.alias("component")))
     result = cut_lineage(result, "components")
+    if not chains:
+        return result
     # A chain may hold the smallest id of its component.
-    names = result.groupBy("component").agg(F.min("user_id").alias("name"))
-    return result.join(names, "component").select("user_id", F.col("name").alias("component"))
+    names = result.groupBy("component").agg(F.min("user_id").alias("name")).where(F.col("name") != F.col("component"))
+    return result.join(names, "component", "left").select("user_id", F.coalesce("name", "component").alias("component"))
 
 
 def hop_distance_to(edges: DataFrame, target: str) -> DataFrame:
@@ -212,33 +248,43 @@ def hop_distance_to(edges: DataFrame, target: str) -> DataFrame:
 def hops_to_any(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """``user_id, hops``: fewest follow lines from each user to one of ``targets (user_id)``, which have 0.
 
-    Breadth-first search backwards from the targets: each round takes the
-    followers of the last frontier that have no distance yet.
+    Breadth-first search backwards from the targets.
     """
     pairs = edges.select(F.col("follower").alias("src"), F.col("followee").alias("dst")).distinct()
-    rounds, placed = Rounds(), PlacedEdges(pairs, "dst", "src")
-    visited, _ = rounds.materialize(targets.select("user_id", F.lit(0).alias("hops")), [F.count(F.lit(1))])
-    frontier = visited
-    k = 0
-    while True:
-        k += 1
-        nxt = (
-            placed.meet(frontier.select(F.col("user_id").alias("dst")))
-            .select(F.col("src").alias("user_id"))
-            .distinct()
-            .join(visited.select("user_id"), "user_id", "left_anti")
-            .select("user_id", F.lit(k).alias("hops"))
-        )
-        visited, row = rounds.materialize(visited.unionByName(nxt), [F.count(F.when(F.col("hops") == k, 1)).alias("new")])
-        if row["new"] == 0:
-            break
-        # Read from the table just written, so that no round depends on an earlier one.
-        frontier = visited.where(F.col("hops") == k)
-    result = rounds.finish(visited)
+    placed = PlacedEdges(pairs, "dst", "src")
+    result = steps_from(placed, targets)
     placed.release()
     return result
 
 
+def steps_from(placed: PlacedEdges, start: DataFrame) -> DataFrame:
+    """``user_id, hops``: fewest edges from one of ``start (user_id)``, which have 0, to every user that they reach.
+
+    Edges lead from the end that they are placed by to the other. Each round
+    takes the users next to the last frontier that have no distance yet, and
+    writes only these.
+    """
+    with scratch_tables() as scratch:
+        frontier = visited = scratch.table(start.select("user_id", F.lit(0).alias("hops")), "reached")
+        hops = 0
+        while True:
+            hops += 1
+            new = Observation()
+            nxt = (
+                placed.meet(frontier.select(F.col("user_id").alias(placed.at)))
+                .select(F.col(placed.other).alias("user_id"))
+                .distinct()
+                .join(visited.select("user_id"), "user_id", "left_anti")
+                .select("user_id", F.lit(hops).alias("hops"))
+            )
+            frontier = scratch.table(nxt.observe(new, F.count(F.lit(1)).alias("users")), "reached")
+            if not new.get["users"]:
+                return cut_lineage(visited, "hops")
+            visited = visited.unionByName(frontier)
+            if hops % FRONTIERS == 0:
+                visited = scratch.table(visited, "reached")
+
+
 # ----------------------------------------------------------- communities
 
 

@@ -120,7 +120,7 @@ class PlacedEdges:
     """
 
     def __init__(self, edges: DataFrame, at: str, other: str):
-        self.at, self.scratch = at, Scratch()
+        self.at, self.other, self.scratch = at, other, Scratch()
         parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         table = self.scratch.table(edges, "edges")
         most = table.count() // (4 * parts) + 1

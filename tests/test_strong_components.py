@@ -46,3 +46,15 @@ def test_long_chain_and_ring_take_few_passes(spark, monkeypatch):
     found = components(spark, [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1])])
     assert found == {**{u: u for u in chain}, **{u: "r0000" for u in ring}}
     assert len(passes) < 40
+
+
+def test_a_large_component_is_found_from_its_busiest_user(spark, monkeypatch):
+    coloured = []
+    spread = A._min_fixpoint
+    monkeypatch.setattr(A, "_min_fixpoint", lambda pairs, start: coloured.append(start.count()) or spread(pairs, start))
+    # One group leads to the large one and one comes after it; all are rings with shortcuts.
+    groups = {"m": (12, (1, 2, 3)), "a": (5, (1, 2)), "z": (5, (1, 2))}
+    edges = [(f"{g}{i:02}", f"{g}{(i + step) % n:02}") for g, (n, steps) in groups.items() for i in range(n) for step in steps]
+    edges += [("a00", "m03"), ("m04", "z00")]
+    assert components(spark, edges) == {f"{g}{i:02}": f"{g}00" for g, (n, _) in groups.items() for i in range(n)}
+    assert max(coloured) == 10
