@@ -16,13 +16,12 @@ neighbours contributes a handful of rows per task, not a list of neighbours.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_tables
 from .components import connected_components
-from .graph import follower_counts, simple_undirected_edges, vertices
+from .graph import follower_counts, simple_undirected_edges, undirected_pairs, vertices
 from .iterate import PlacedEdges, Rounds, on_numbers, sized_by_edges
 from .numbering import numbered_graph
 
@@ -460,7 +459,8 @@ def hits(edges: DataFrame, rounds_to_run: int = 20, users: DataFrame | None = No
 # ---------------------------------------------------------- neighbourhoods
 
 
-def triangle_stats(edges: DataFrame) -> DataFrame:
+@on_numbers()
+def triangle_stats(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """One row: ``triangles``, ``wedges`` and ``transitivity`` of the undirected simple graph.
 
     Wedges come from degrees alone (``sum d(d-1)/2``). Triangles are counted
@@ -468,34 +468,26 @@ def triangle_stats(edges: DataFrame) -> DataFrame:
     ``(degree, id)`` end: a triangle is then exactly one path ``x -> y -> z``
     closed by ``x -> z``. Orienting towards high degree keeps every user's
     out-list short (at most about the square root of twice the edge count),
-    so the path join does not blow up around very popular users.
+    so the out-list of ``y`` goes to ``x`` whole and is compared with that of
+    ``x`` there: paths never move as rows.
     """
-    und = simple_undirected_edges(edges)
-    deg = und.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("d")).persist()
-    d_src = deg.select(F.col("user_id").alias("src"), F.col("d").alias("ds"))
-    d_dst = deg.select(F.col("user_id").alias("dst"), F.col("d").alias("dd"))
-    oriented = (
-        und.join(d_src, "src")
-        .join(d_dst, "dst")
-        .where((F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst"))))
-        .select("src", "dst")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    first = oriented.select(F.col("src").alias("x"), F.col("dst").alias("y"))
-    second = oriented.select(F.col("src").alias("y"), F.col("dst").alias("z"))
-    closing = oriented.select(F.col("src").alias("x"), F.col("dst").alias("z"))
-    triangles = first.join(second, "y").join(closing, ["x", "z"], "left_semi").agg(
-        F.count(F.lit(1)).alias("triangles")
-    )
-    wedges = deg.agg(
-        F.coalesce(F.sum(F.expr("d * (d - 1) div 2")), F.lit(0)).cast("bigint").alias("wedges")
-    )
-    t = triangles.first()["triangles"]
-    w = wedges.first()["wedges"]
-    oriented.unpersist()
-    deg.unpersist()
-    spark = edges.sparkSession
-    return spark.createDataFrame(
+    with scratch_tables() as scratch:
+        pairs = scratch.table(undirected_pairs(edges).select("a", "b"), "pairs")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("user_id"))
+        deg = scratch.table(ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")), "degrees")
+        d_a = deg.select(F.col("user_id").alias("a"), F.col("d").alias("da"))
+        d_b = deg.select(F.col("user_id").alias("b"), F.col("d").alias("db"))
+        # ``a`` is the smaller id, so it comes first among equals.
+        up = F.col("da") <= F.col("db")
+        oriented = pairs.join(d_a, "a").join(d_b, "b").select(F.when(up, F.col("a")).otherwise(F.col("b")).alias("x"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("y"))
+        lists = scratch.table(oriented.groupBy("x").agg(F.collect_list("y").alias("out")), "out-lists")
+        # Only users with two or more can start a triangle, and only those with one can pass it on.
+        starts = lists.where(F.size("out") > 1)
+        passed = starts.select("x", F.explode("out").alias("y")).join(lists.select(F.col("x").alias("y"), F.col("out").alias("next")), "y").select("x", "next")
+        closed = passed.join(starts, "x").select(F.size(F.array_intersect("out", "next")).alias("n"))
+        t = closed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        w = deg.agg(F.coalesce(F.sum(F.expr("d * (d - 1) div 2")), F.lit(0)).cast("bigint")).first()[0]
+    return edges.sparkSession.createDataFrame(
         [(int(t), int(w), (3.0 * t / w) if w else None)],
         "triangles bigint, wedges bigint, transitivity double",
     )

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickgraph.operators import algorithms
 from clickgraph.operators import similar_users as su
 from clickgraph.operators.algorithms import directed_pairs
 from clickgraph.operators.separation import pairs_within_hops
@@ -103,3 +104,12 @@ def test_user_profiles(spark):
     assert rows["b"].rank == pytest.approx(0.15 / 4 + 0.85 * (2 / 3 + 1 / 2) / 4)
     assert [tuple(r) for r in spark.read.parquet(paths[1]).collect()] == [(4, 6)]
     assert {r.line for r in spark.read.parquet(paths[2]).collect()} == {"bad line", "c\tb\t1"}
+
+
+def test_triangles_are_counted_on_numbered_users(spark, monkeypatch):
+    seen = []
+    pairs = algorithms.undirected_pairs
+    monkeypatch.setattr(algorithms, "undirected_pairs", lambda edges: seen.append(edges.dtypes) or pairs(edges))
+    # Two triangles share a side; one user follows only itself.
+    row = algorithms.triangle_stats(graph(spark, "a>b", "b>ac", "c>ad", "d>b", "e>e")).first()
+    assert tuple(row) == (2, 8, 0.75) and {kind for _, kind in seen[0]} == {"bigint"}
