@@ -100,6 +100,16 @@ def test_merged_batches_are_removed(spark, monkeypatch):
     assert [sorted(p.name for p in Path(root, kind).iterdir()) for kind in ("batches", "merged")] == [["v=5"], ["v=4"]]
 
 
+def test_merged_tables_are_not_rewritten_by_every_merge(spark, monkeypatch):
+    monkeypatch.setattr(I, "MERGE_EVERY", 2)
+    lines = spark.createDataFrame([("a\tb", f"part-{i}") for i in range(6)], "line string, src_file string")
+    root = tempfile.mkdtemp(prefix="clickgraph-spans-")
+    result = I.edge_table(spark, root).run(lines, [f"part-{i}" for i in range(6)], "src_file", 1)
+    assert [tuple(r) for r in result.collect()] == [("a", "b", 6)]
+    # The sixth merge joins the fifth batch only.
+    assert [spark.read.parquet(f"{root}/{piece}").first().lines for piece in ("merged/v=4", "spans/v=6")] == [4, 2]
+
+
 def test_incremental_series_equals_full_recompute(spark, tables):
     folder = tables["sf0.001"]
     result = sq.incremental_pageview_series(spark, folder, batch_files=200)
