@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickgraph.operators import algorithms
+from clickgraph.operators import algorithms, bow_tie
 from clickgraph.operators import similar_users as su
 from clickgraph.operators.algorithms import directed_pairs
 from clickgraph.operators.separation import pairs_within_hops
@@ -113,3 +113,12 @@ def test_triangles_are_counted_on_numbered_users(spark, monkeypatch):
     # Two triangles share a side; one user follows only itself.
     row = algorithms.triangle_stats(graph(spark, "a>b", "b>ac", "c>ad", "d>b", "e>e")).first()
     assert tuple(row) == (2, 8, 0.75) and {kind for _, kind in seen[0]} == {"bigint"}
+
+
+def test_bow_tie_searches_the_fringe_without_relations_of_the_core(spark, monkeypatch):
+    placed = []
+    place = bow_tie.PlacedEdges
+    monkeypatch.setattr(bow_tie, "PlacedEdges", lambda edges, at, other: placed.append(edges.count()) or place(edges, at, other))
+    regions = bow_tie.bow_tie_regions(graph(spark, "a>b", "b>c", "c>ao", "i>at", "t>o"))
+    assert dict(map(tuple, regions.collect())) == {"a": "core", "b": "core", "c": "core", "i": "in", "o": "out", "t": "tube"}
+    assert placed == [7, 7, 1, 1]
